@@ -1,0 +1,21 @@
+"""Small helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rate tables hold one row per calendar day and delivery; far below this bound.
+SMALL_TABLE_ROWS = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    The check is a ``limit(max_rows + 1).count()`` job, cheap on the small
+    dimension tables it is meant for.  Beyond the bound the DataFrame is
+    returned unhinted, and Spark plans a shuffle join instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
