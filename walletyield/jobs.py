@@ -9,11 +9,13 @@ writes, counts or shows the DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from walletyield.operators import closes, interest, rates
+from walletyield.operators import approx, closes, history, interest, ledger, movements, rates, reports
 from walletyield.policy import DEFAULT_POLICY
-from walletyield.sources import read_table
+from walletyield.sources import landing, read_table
 
 
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +78,251 @@ def rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: rated days, rate range and mean, and compounded growth."""
     return rates.monthly_rate_summary(_rates(spark, tables_dir), DEFAULT_POLICY)
+
+
+# --- reporting period -------------------------------------------------------------------------
+#
+# Defaults of the date parameters of the jobs below.  Each job also accepts
+# them as keyword arguments.
+
+AS_OF = dt.date(2024, 6, 30)
+BALANCE_INSTANT = dt.datetime(2024, 3, 31, 23, 59, 59)
+MONTH_ENDS = history.month_ends_between(dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+LEDGER_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+THRESHOLDS = [0, 50, 100, 200, 500, 1000]
+
+
+# --- documented rule: history, idle eligibility, payouts ---------------------------------------
+
+
+def daily_balance_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """One row per wallet per day through ``as_of`` carrying the last balance forward."""
+    return history.daily_balance_history(_tx(spark, tables_dir), as_of)
+
+
+def idle_24h_eligibility(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Days whose balance stayed above the minimum and untouched for 24 hours."""
+    return history.idle_24h_eligibility(daily_balance_history(spark, tables_dir, as_of), DEFAULT_POLICY)
+
+
+def interest_payouts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """One decimal-priced payout per eligible idle wallet-day that has a rate."""
+    return history.interest_payouts(
+        idle_24h_eligibility(spark, tables_dir, as_of), _rates(spark, tables_dir), DEFAULT_POLICY
+    )
+
+
+def compounded_balance(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Idle interest where credited payouts earn interest until the next movement."""
+    return history.compounded_balance(_tx(spark, tables_dir), _rates(spark, tables_dir), as_of, DEFAULT_POLICY)
+
+
+def idle_streaks(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Runs of consecutive idle eligible days per wallet."""
+    return history.idle_streaks(idle_24h_eligibility(spark, tables_dir, as_of))
+
+
+def average_daily_balance_month(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Mean, least and greatest carried-forward daily balance per wallet and month."""
+    return history.average_daily_balance_month(daily_balance_history(spark, tables_dir, as_of))
+
+
+def payout_totals_by_month(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Monthly count, wallets and exact total of the documented payouts."""
+    return history.payout_totals_by_month(interest_payouts(spark, tables_dir, as_of))
+
+
+def rule_comparison(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Coded against documented eligibility per wallet-day."""
+    coded = interest.flagged_closes(_tx(spark, tables_dir), DEFAULT_POLICY)
+    return ledger.rule_comparison(coded, idle_24h_eligibility(spark, tables_dir, as_of))
+
+
+def interest_reconciliation(
+    spark: SparkSession, tables_dir: str, period=LEDGER_PERIOD, as_of=AS_OF
+) -> DataFrame:
+    """Posted ledger rows against recomputed payouts for the ledger's period."""
+    return ledger.interest_reconciliation(
+        _ledger(spark, tables_dir), interest_payouts(spark, tables_dir, as_of), period[0], period[1]
+    )
+
+
+def payout_ledger_upsert(spark: SparkSession, tables_dir: str, run_time=None, as_of=AS_OF) -> DataFrame:
+    """The ledger after merging this run's payouts (the merged rows; writing is the caller's)."""
+    run_time = run_time or dt.datetime.now().replace(microsecond=0)
+    return ledger.upsert_payouts(_ledger(spark, tables_dir), interest_payouts(spark, tables_dir, as_of), run_time)
+
+
+def wallet_statement_with_interest(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Delivered movements interleaved with the interest payouts credited to the wallet."""
+    return ledger.wallet_statement(
+        movements.unique_movements(_tx(spark, tables_dir)), interest_payouts(spark, tables_dir, as_of)
+    )
+
+
+def point_in_time_balance(spark: SparkSession, tables_dir: str, instant=BALANCE_INSTANT) -> DataFrame:
+    """Each wallet's balance at an instant from its latest movement at or before it."""
+    return history.point_in_time_balance(_tx(spark, tables_dir), instant)
+
+
+def month_end_balances(spark: SparkSession, tables_dir: str, month_ends=None) -> DataFrame:
+    """Balance of every wallet at each month end from its first movement on."""
+    return history.month_end_balances(_tx(spark, tables_dir), month_ends or MONTH_ENDS)
+
+
+def dormant_wallets(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Wallets holding money with no movement in the 30 days before ``as_of``."""
+    return history.dormant_wallets(_tx(spark, tables_dir), as_of, 30)
+
+
+# --- movements and data quality ----------------------------------------------------------------
+
+
+def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated deliveries collapsed into one row per movement with its first file."""
+    return movements.dedupe_transactions(_tx(spark, tables_dir))
+
+
+def ordered_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview: the first 1000 movements by wallet, timestamp text and id."""
+    return movements.ordered_statement(_tx(spark, tables_dir), 1000)
+
+
+def transaction_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movement ids used by more than one wallet."""
+    return movements.transaction_id_collisions(_tx(spark, tables_dir))
+
+
+def balance_chain_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements whose opening balance differs from the previous closing balance."""
+    return movements.balance_chain_breaks(_tx(spark, tables_dir))
+
+
+def amount_balance_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements whose amount disagrees with their balance change or direction."""
+    return movements.amount_balance_mismatch(_tx(spark, tables_dir))
+
+
+def transaction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements that fail validation, with the failed rules."""
+    return movements.split_quarantine(_tx(spark, tables_dir))[1]
+
+
+def currency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency values other than the wallet currency: missing, misspelt or foreign."""
+    return movements.currency_check(_tx(spark, tables_dir), DEFAULT_POLICY.currency)
+
+
+def late_arrivals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery file, late, early and unreadable movement dates."""
+    return movements.late_arrivals_by_file(_tx(spark, tables_dir))
+
+
+def close_tie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallet-days whose closing balance is ambiguous at the latest timestamp."""
+    return movements.close_tie_report(_tx(spark, tables_dir))
+
+
+def sample_audit_wallets(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """All movements of a reproducible 1% sample of wallets."""
+    return movements.sample_audit_wallets(_tx(spark, tables_dir), fraction, seed)
+
+
+def landing_inventory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed transactions files against the files that delivered records."""
+    return landing.inventory_reconciliation(_listing(spark, tables_dir), _tx(spark, tables_dir))
+
+
+def scan_files_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files of each feed, picked by name; fails when a feed has no file."""
+    files = landing.feed_files(_listing(spark, tables_dir))
+    landing.require_files(files)
+    return files
+
+
+# --- reports -----------------------------------------------------------------------------------
+
+
+def daily_flow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily money flow by movement type."""
+    return reports.daily_flow_summary(_tx(spark, tables_dir))
+
+
+def wallet_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per wallet."""
+    return reports.wallet_activity_summary(_tx(spark, tables_dir))
+
+
+def daily_balance_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening, lowest, highest and closing balance per wallet-day."""
+    return reports.daily_balance_range(_tx(spark, tables_dir))
+
+
+def high_velocity_wallet_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallet-days with at least 20 movements."""
+    return reports.high_velocity_wallet_days(_tx(spark, tables_dir), 20)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention of wallets by the month of their first movement."""
+    return reports.cohort_retention(_tx(spark, tables_dir))
+
+
+def large_movement_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements above ten times their wallet's median amount."""
+    return reports.large_movement_alerts(_tx(spark, tables_dir), 10.0, 5)
+
+
+def overdraft_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallets that closed any day below zero."""
+    return reports.overdraft_report(closes.daily_closing_balances(_tx(spark, tables_dir), ["balance_after"]))
+
+
+def interest_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals of the interest run."""
+    return reports.interest_by_day(daily_interest(spark, tables_dir))
+
+
+def interest_by_user_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly interest statement per wallet under the coded rule."""
+    return reports.interest_by_user_month(daily_interest(spark, tables_dir))
+
+
+def top_interest_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 wallets that earned the most interest."""
+    return reports.top_interest_earners(daily_interest(spark, tables_dir), 100)
+
+
+def threshold_sensitivity(spark: SparkSession, tables_dir: str, thresholds=None) -> DataFrame:
+    """Eligible rows, bonus and wallets of the coded rule for several minimum balances."""
+    return reports.threshold_sensitivity(daily_interest(spark, tables_dir), thresholds or THRESHOLDS, DEFAULT_POLICY)
+
+
+def gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallet-days per gap length, with the eligible ones."""
+    return reports.gap_distribution(interest.flagged_closes(_tx(spark, tables_dir), DEFAULT_POLICY))
+
+
+def eligible_without_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible wallet-days without a usable rate."""
+    return reports.eligible_without_rate(daily_interest(spark, tables_dir))
+
+
+# --- approximate statistics --------------------------------------------------------------------
+
+
+def approx_active_wallets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active wallets per day."""
+    return approx.approx_active_wallets_by_day(_tx(spark, tables_dir), 0.01)
+
+
+def balance_quantiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of daily closing balances per month."""
+    return approx.balance_quantiles_by_month(
+        closes.daily_closing_balances(_tx(spark, tables_dir), ["balance_after"]), 10_000
+    )
+
+
+def heavy_hitter_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallets with at least 1% of all movements."""
+    return approx.heavy_hitter_wallets(_tx(spark, tables_dir), 0.01)
