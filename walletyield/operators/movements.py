@@ -264,3 +264,53 @@ __all__ = [
     "transaction_id_collisions",
     "unique_movements",
 ]
+
+
+def activity_sessions(movements: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Group each wallet's movements into sessions split by more than ``gap_minutes`` of inactivity.
+
+    ``movements`` need ``user_id`` and ``event_time`` (rows lacking either are
+    dropped).  As in :func:`balance_chain_breaks`, no window spans a whole
+    wallet: the predecessor of a movement comes from a window per (wallet,
+    day) or, for a day's first movement, from the previous active day's
+    last time; session numbers are the count of session starts before a
+    movement, summed per day over a window of one row per day and then
+    within the day.  The final ``groupBy`` is a partial aggregate, so a long
+    session of a hot wallet is reduced map-side.
+
+    Output: user_id, session_start, session_end, movements.
+    """
+    m = movements.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "user_id", "event_time", F.to_date("event_time").alias("day")
+    )
+    in_day = Window.partitionBy("user_id", "day").orderBy("event_time")
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = m.groupBy("user_id", "day").agg(F.max("event_time").alias("last_time"))
+    prev_day = days.select("user_id", "day", F.lag("last_time").over(by_day).alias("prev_day_time"))
+    step = m.join(prev_day, ["user_id", "day"]).select(
+        "user_id",
+        "day",
+        "event_time",
+        F.coalesce(F.lag("event_time").over(in_day), F.col("prev_day_time")).alias("prev_time"),
+    )
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    starts = step.withColumn(
+        "is_start", (F.col("prev_time").isNull() | (F.col("event_time") > F.col("prev_time") + gap)).cast("int")
+    )
+    per_day = starts.groupBy("user_id", "day").agg(F.sum("is_start").alias("day_starts"))
+    before = per_day.select(
+        "user_id",
+        "day",
+        F.coalesce(F.sum("day_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "starts_before"
+        ),
+    )
+    running = F.sum("is_start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = starts.join(before, ["user_id", "day"]).withColumn(
+        "session", F.col("starts_before") + running
+    )
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("movements"),
+    ).select("user_id", "session_start", "session_end", "movements")

@@ -1,0 +1,50 @@
+"""Keyed replacement of rows in Parquet result tables, used by the streaming jobs.
+
+Result tables are partitioned (by date or by a hash bucket of the wallet).
+An update reads only the partitions it touches, drops the rows it
+replaces, stages the new partition contents under the checkpoint folder and
+swaps them in with dynamic partition overwrite.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from walletyield.sinks.parquet import replace_partitions, stage, table_exists
+
+
+def null_safe_match(left: str, right: str, keys: list[str]) -> F.Column:
+    """Join condition: every key equal, NULL matching NULL."""
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+
+
+def upsert_rows(
+    spark: SparkSession,
+    updates: DataFrame,
+    table_path: str,
+    keys: list[str],
+    partition_col: str,
+    replace_all_of: list[str] | None = None,
+) -> None:
+    """Insert or replace rows of ``updates`` in the table at ``table_path``.
+
+    Rows are matched on ``keys`` (NULL equal to NULL).  With
+    ``replace_all_of``, every existing row whose values on those columns occur
+    in ``updates`` is dropped (to replace all rows of a wallet, say).
+    ``partition_col`` must be a function of the match columns.
+    """
+    match = replace_all_of or keys
+    cols = updates.columns
+    if table_exists(spark, table_path):
+        old = spark.read.parquet(table_path).select(*cols)
+        touched = updates.select(partition_col).distinct()
+        old = old.alias("o").join(touched.alias("t"), null_safe_match("o", "t", [partition_col]), "left_semi")
+        gone = updates.select(*match).distinct()
+        kept = old.alias("o").join(gone.alias("g"), null_safe_match("o", "g", match), "left_anti")
+        content = kept.unionByName(updates)
+    else:
+        content = updates
+    replace_partitions(stage(spark, content, "stream-upsert"), table_path, [partition_col])
