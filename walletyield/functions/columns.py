@@ -8,7 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The event time is the first 19 characters, exactly yyyy-MM-ddTHH:mm:ss.
+# The event date is the first 10 characters, exactly yyyy-MM-dd; the event
+# time is the first 19 characters, exactly yyyy-MM-ddTHH:mm:ss.  The shape is
+# checked by pattern and the calendar by a cast, which is cheaper per row
+# than a formatter parse.
+_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 _EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
 
@@ -23,7 +27,8 @@ def event_date(c: str | Column = "transaction_date") -> Column:
     wallet saw locally.  Text that is not a valid ``yyyy-MM-dd`` date (``bad``,
     ``2024-02-30``, ``2024/03/05 ...``) gives NULL instead of an error.
     """
-    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
+    head = F.substring(_col(c), 1, 10)
+    return F.when(head.rlike(_DATE_PATTERN), head.try_cast("date"))
 
 
 def event_time(c: str | Column = "transaction_date") -> Column:
