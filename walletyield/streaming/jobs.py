@@ -27,7 +27,7 @@ from walletyield.plans.publish import wallet_bucket
 from walletyield.policy import DEFAULT_POLICY, InterestPolicy
 from walletyield.schemas import DAILY_INTEREST_COLUMNS, FEED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_RECORD, TRANSACTIONS
 from walletyield.sinks.parquet import replace_partitions, stage, table_exists
-from walletyield.streaming.tables import null_safe_match, upsert_rows
+from walletyield.streaming.tables import in_partitions, null_safe_match, upsert_rows
 
 # Rows may arrive this long after the newest event date seen; the watermark
 # delay is one day more because dates are compared at midnight.
@@ -91,6 +91,19 @@ def _file_date() -> F.Column:
     return F.try_to_date(F.regexp_extract("source_file", r"(\d{8})", 1), "yyyyMMdd")
 
 
+def _recent_files(batch: DataFrame, late_days: int) -> F.Column:
+    """Static filter on state rows from files dated at most ``late_days`` before the batch's oldest file.
+
+    The oldest file date is one collected scalar; as a literal it prunes the
+    state's ``file_date`` partitions.  Files without a readable date are
+    always compared.
+    """
+    lo = batch.agg(F.min("file_date")).collect()[0][0]
+    if lo is None:
+        return F.lit(True)
+    return F.col("file_date").isNull() | (F.col("file_date") >= F.date_sub(F.lit(lo), late_days))
+
+
 def streaming_dedupe_transactions(
     spark: SparkSession,
     stream_dir: str,
@@ -104,25 +117,29 @@ def streaming_dedupe_transactions(
     Each micro-batch collapses its own copies (smallest file first) and drops
     movements already in the clean table among rows of files dated up to
     ``late_days`` before the batch's oldest file; that bound is how late a
-    repeat may arrive, so the state read per batch stays a few days of data.
-    The batch's rows go to partition ``batch_id=<id>``, which a replay
+    repeat may arrive, and the clean table is partitioned by file date, so
+    the state read per batch is a few days of partitions.  The batch's rows
+    go to partitions ``file_date=<d>/batch_id=<id>``, which a replay
     overwrites.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*FEED_COLUMNS).agg(F.min("source_file").alias("source_file"))
-        first = first.withColumn("file_date", _file_date())
+        first = stage(
+            spark,
+            batch.groupBy(*FEED_COLUMNS).agg(F.min("source_file").alias("source_file")).withColumn(
+                "file_date", _file_date()
+            ),
+            "dedupe-batch",
+        )
         if table_exists(spark, clean_path):
-            lo = first.agg(F.min("file_date").alias("lo"))
-            seen = (
-                spark.read.parquet(clean_path)
-                .where(F.col("batch_id") < batch_id)
-                .join(F.broadcast(lo), F.col("file_date") >= F.date_sub("lo", late_days))
-                .select(*FEED_COLUMNS)
+            seen = spark.read.parquet(clean_path).where(
+                (F.col("batch_id") < batch_id) & _recent_files(first, late_days)
+            )
+            first = first.alias("n").join(
+                seen.select(*FEED_COLUMNS).alias("s"), null_safe_match("n", "s", FEED_COLUMNS), "left_anti"
             )
-            first = first.alias("n").join(seen.alias("s"), null_safe_match("n", "s", FEED_COLUMNS), "left_anti")
         out = first.withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(out, clean_path, ["batch_id"])
+        replace_partitions(out, clean_path, ["file_date", "batch_id"])
 
     _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(merge), checkpoint)
     return spark.read.parquet(clean_path).select(*TRANSACTION_COLUMNS)
@@ -193,7 +210,7 @@ def streaming_daily_interest(
         batch = stage(spark, batch, "close-updates")
         upsert_rows(spark, batch, closes_path, ["user_id", "date"], "wallet_bucket")
         touched = batch.select("user_id", "wallet_bucket").distinct()
-        closes = spark.read.parquet(closes_path).join(touched.select("wallet_bucket").distinct(), "wallet_bucket", "left_semi")
+        closes = spark.read.parquet(closes_path).where(in_partitions(touched, "wallet_bucket"))
         mine = closes.alias("c").join(touched.alias("t"), null_safe_match("c", "t", ["user_id"]), "left_semi")
         priced = daily_interest_from_closes(with_activity_gap(mine, policy), rates, policy)
         priced = priced.withColumn("wallet_bucket", wallet_bucket(n_buckets))
@@ -258,21 +275,18 @@ def activity_sessions_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy(*FEED_COLUMNS).agg(F.min("source_file").alias("source_file"))
         first = first.withColumn("file_date", _file_date()).withColumn("wallet_bucket", wallet_bucket(n_buckets))
+        first = stage(spark, first, "session-batch")
         if table_exists(spark, movements_path):
-            lo = first.agg(F.min("file_date").alias("lo"))
-            seen = (
-                spark.read.parquet(movements_path)
-                .where(F.col("batch_id") < batch_id)
-                .join(F.broadcast(lo), F.col("file_date") >= F.date_sub("lo", late_days))
-                .select(*FEED_COLUMNS)
+            seen = spark.read.parquet(movements_path).where(
+                (F.col("batch_id") < batch_id) & _recent_files(first, late_days)
+            )
+            first = first.alias("n").join(
+                seen.select(*FEED_COLUMNS).alias("s"), null_safe_match("n", "s", FEED_COLUMNS), "left_anti"
             )
-            first = first.alias("n").join(seen.alias("s"), null_safe_match("n", "s", FEED_COLUMNS), "left_anti")
         fresh = stage(spark, first.withColumn("batch_id", F.lit(batch_id)), "new-movements")
         replace_partitions(fresh, movements_path, ["wallet_bucket", "batch_id"])
         touched = fresh.where(F.col("user_id").isNotNull()).select("user_id", "wallet_bucket").distinct()
-        moves = spark.read.parquet(movements_path).join(
-            touched.select("wallet_bucket").distinct(), "wallet_bucket", "left_semi"
-        )
+        moves = spark.read.parquet(movements_path).where(in_partitions(touched, "wallet_bucket"))
         mine = moves.alias("m").join(touched.alias("t"), null_safe_match("m", "t", ["user_id"]), "left_semi")
         sessions = activity_sessions(mine.withColumn("event_time", event_time("transaction_date")), gap_minutes)
         sessions = sessions.withColumn("wallet_bucket", wallet_bucket(n_buckets))

@@ -21,6 +21,21 @@ def null_safe_match(left: str, right: str, keys: list[str]) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
+def in_partitions(updates: DataFrame, partition_col: str) -> F.Column:
+    """Filter on the partition values present in ``updates``, so that only those partitions are read.
+
+    The values are collected: one per touched partition (a few dates or at
+    most the number of wallet buckets), which keeps the filter static and
+    lets Spark prune the partition listing before any file is opened.
+    """
+    values = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    known = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(partition_col).isNull()
+    return cond
+
+
 def upsert_rows(
     spark: SparkSession,
     updates: DataFrame,
@@ -39,9 +54,7 @@ def upsert_rows(
     match = replace_all_of or keys
     cols = updates.columns
     if table_exists(spark, table_path):
-        old = spark.read.parquet(table_path).select(*cols)
-        touched = updates.select(partition_col).distinct()
-        old = old.alias("o").join(touched.alias("t"), null_safe_match("o", "t", [partition_col]), "left_semi")
+        old = spark.read.parquet(table_path).where(in_partitions(updates, partition_col)).select(*cols)
         gone = updates.select(*match).distinct()
         kept = old.alias("o").join(gone.alias("g"), null_safe_match("o", "g", match), "left_anti")
         content = kept.unionByName(updates)
