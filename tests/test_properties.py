@@ -240,3 +240,21 @@ def test_event_date_ignores_zone_suffix(spark):
         got = [r.d for r in df.select(event_date("t").alias("d")).collect()]
         assert got == [dt.date(2025, 1, 1), None, None]
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_exact_median_matches_sorted_middle(spark):
+    import random
+
+    from walletyield.operators.reports import exact_median
+
+    rnd = random.Random(7)
+    # Made-up groups: one large with many ties, small even and odd ones, one with NULLs.
+    rows = [("big", float(rnd.randint(0, 500))) for _ in range(20_000)]
+    rows += [("even", v) for v in (4.0, 1.0, 3.0, 2.0)] + [("odd", v) for v in (5.0, 1.0, 9.0)]
+    rows += [("one", 2.5), ("nulls", None), ("nulls", 7.0), ("nulls", 8.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["median"] for r in exact_median(df, "k", "v").collect()}
+    for k in {r[0] for r in rows}:
+        vs = sorted(v for kk, v in rows if kk == k and v is not None)
+        n = len(vs)
+        assert got[k] == (vs[(n + 1) // 2 - 1] + vs[n // 2]) / 2, k

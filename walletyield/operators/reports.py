@@ -111,18 +111,51 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_month").select("cohort_month", "month_offset", "wallets", "cohort_size")
 
 
+def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact median of ``value`` per ``key`` without gathering a group in one buffer.
+
+    A mergeable quantile sketch brackets the middle ranks: with rank error at
+    most ``n / accuracy``, the values at quantiles ``0.5 -/+ 5 / accuracy`` lie
+    below and above the two middle values.  The count of values under the
+    bracket is a partial aggregate, and only values inside the bracket (about
+    a thousandth of a group) are ranked by a window to find the middle ranks.
+    The median is the mean of the values at ranks ``(n + 1) // 2`` and
+    ``n // 2 + 1``.
+
+    Output: key, n, median.
+    """
+    margin = 5.0 / accuracy
+    v = values.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    stats = v.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [0.5 - margin, 0.5 + margin], accuracy).alias("br"),
+    ).select("k", "n", F.col("br")[0].alias("lo"), F.col("br")[1].alias("hi"))
+    j = v.join(stats, "k")
+    below = j.groupBy("k").agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"))
+    cand = j.where(F.col("v").between(F.col("lo"), F.col("hi")))
+    w = Window.partitionBy("k").orderBy("v")
+    ranked = cand.join(below, "k").withColumn("r", F.row_number().over(w) + F.col("below"))
+    mid = ranked.where(
+        (F.col("r") == F.floor((F.col("n") + 1) / 2)) | (F.col("r") == F.floor(F.col("n") / 2) + 1)
+    )
+    return mid.groupBy("k", "n").agg(F.avg("v").alias("median")).withColumnRenamed("k", key)
+
+
 def large_movement_alerts(transactions: DataFrame, factor: float = 10.0, min_movements: int = 5) -> DataFrame:
     """Movements larger than ``factor`` times their wallet's median amount.
 
-    The median is exact (mean of the two middle values for an even count);
-    wallets with fewer than ``min_movements`` movements are skipped.
+    The median is exact (mean of the two middle values for an even count),
+    computed by :func:`exact_median` so that a hot wallet is never gathered
+    in one task; wallets with fewer than ``min_movements`` movements are
+    skipped.  Joins on the wallet rely on adaptive execution to split a hot
+    wallet's partition.
 
     Output: user_id, transaction_id, transaction_date, amount, median_amount.
     """
     m = unique_movements(transactions).where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-    med = m.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.median(F.col("amount").cast("double")).alias("median_amount")
-    ).where(F.col("n") >= min_movements)
+    med = exact_median(m, "user_id", "amount").where(F.col("n") >= min_movements).select(
+        "user_id", F.col("median").alias("median_amount")
+    )
     j = m.join(med, "user_id")
     return j.where(F.col("amount").cast("double") > F.lit(factor) * F.col("median_amount")).select(
         "user_id", "transaction_id", "transaction_date", "amount", "median_amount"
