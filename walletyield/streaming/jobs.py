@@ -233,19 +233,27 @@ def hourly_movement_counts_stream(
 ) -> DataFrame:
     """Movements and amount per one-hour event-time window and normalized type.
 
-    Windows stay open for ``late_days`` (plus a day) behind the newest event
-    time; updated windows are upserted into the result, partitioned by day.
+    Windows are taken on the zone-less event time, so they are whole wall-clock
+    hours in any session time zone.  They stay open for ``late_days`` (plus a
+    day) behind the newest event time; updated windows are upserted into the
+    result, partitioned by day.
     """
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
     s = movement_stream(spark, stream_dir, max_files_per_trigger).withColumn(
-        "event_time", event_time("transaction_date").cast("timestamp")
+        "event_time", event_time("transaction_date")
+    )
+    # Watermarks need an instant: read the wall clock as UTC, independent of the session zone.
+    s = s.where(F.col("event_time").isNotNull()).withColumn(
+        "instant", F.timestamp_seconds(F.expr(f"timestampdiff(SECOND, {epoch}, event_time)"))
     )
-    s = s.where(F.col("event_time").isNotNull()).withWatermark("event_time", f"{late_days + 1} days")
-    agg = s.groupBy(F.window("event_time", "1 hour"), movement_type("transaction_type").alias("type")).agg(
+    s = s.withWatermark("instant", f"{late_days + 1} days")
+    agg = s.groupBy(F.window("instant", "1 hour"), movement_type("transaction_type").alias("type")).agg(
         F.count(F.lit(1)).alias("movements"), F.sum("amount").cast("decimal(28,2)").alias("total_amount")
     )
-    out = agg.select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"), "type", "movements", "total_amount"
-    ).withColumn("day", F.to_date("window_start"))
+    start = F.expr(f"timestampadd(SECOND, unix_seconds(window.start), {epoch})")
+    out = agg.select(start.alias("window_start"), "type", "movements", "total_amount").withColumn(
+        "day", F.to_date("window_start")
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_rows(spark, batch, result_path, ["window_start", "type"], "day")
