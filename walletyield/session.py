@@ -8,16 +8,24 @@ fresh sub-folder, so concurrent or repeated runs never collide.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    A local session without one gets a temporary folder; on a cluster that would not be shared, so it is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="walletyield-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
