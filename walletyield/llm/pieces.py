@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
+SLICE_BYTES = 4 << 20
 _MARKS = re.compile(f"[ {MARK}]([ {MARK}]*)")
 
 
@@ -34,6 +35,14 @@ def load_model(path: str) -> bytes:
     return model
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in runs of about SLICE_BYTES, so that the table of distinct words stays small."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield texts.slice(start, end - start)
+
+
 def encode_texts(processor, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all ``texts`` in a row, and where each text's begin and end; a null or empty text has none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -68,8 +77,11 @@ def piece_ids(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for texts in batches:
-            ids, bounds = encode_texts(processor, texts)
-            yield pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+            parts = []
+            for some in _slices(texts):
+                ids, bounds = encode_texts(processor, some)
+                parts.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)))
+            yield pa.concat_arrays(parts)
 
     return encode(text)
 
