@@ -49,7 +49,7 @@ def judged(spark):
 def test_learned_rule_rejects_bad_and_keeps_good(judged):
     docs, labels = judged
     unseen = docs.withColumn("doc_id", F.col("doc_id") + 10_000)
-    assert set(quality.learn_cutoffs(docs, labels)) == {("en", "symbols_per_word")}
+    assert set(quality.learn_cutoffs(quality.document_counts(docs), labels)) == {("en", "symbols_per_word")}
     verdicts = quality.judge_documents(docs.union(unseen), labels)
     wrong = verdicts.where((F.col("doc_id") % 10_000 < 3000) != F.col("quality_check.kept"))
     assert [(r.lang, r.quality_check.kept) for r in wrong.collect()] == [("de", True)] * 2  # no proof, no rule
@@ -58,7 +58,7 @@ def test_learned_rule_rejects_bad_and_keeps_good(judged):
 def test_a_rule_that_hits_good_documents_is_not_used(judged):
     docs, labels = judged
     mixed = labels.withColumn("quality", F.when(F.col("doc_id") % 10 == 0, 1).otherwise(F.col("quality")))
-    assert quality.learn_cutoffs(docs, mixed) == {}
+    assert quality.learn_cutoffs(quality.document_counts(docs), mixed) == {}
 
 
 def test_odd_rows_and_empty_tables(spark, documents, no_documents, judged):

@@ -67,7 +67,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's word and line counts, and whether it passes the base rule and the learned cutoffs."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    judged = quality.judge_documents(docs.select("doc_id", "text", "lang"), labels)
+    counted = quality.document_counts(docs)
+    judged = quality.with_verdicts(counted, quality.learn_cutoffs(counted, labels))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judged.select("doc_id", *[f"quality_check.{n}" for n in names])
 

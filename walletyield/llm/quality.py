@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from walletyield.llm.statistics import rate_is_below
+from walletyield.sinks.parquet import stage
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -91,19 +92,24 @@ def base_failed(n: Column) -> Column:
     return (n["n_words"] < LEAST_WORDS) | (100 * n["n_repeat_words"] > MOST_REPEATED_PERCENT * n["n_words"])
 
 
-def learn_cutoffs(docs: DataFrame, labels: DataFrame) -> dict[tuple[str, str], float]:
+def with_counts(docs: DataFrame) -> DataFrame:
+    """``docs`` with a struct column ``quality_check`` of the counts in ``COUNTS``; one of that name is replaced."""
+    return docs.withColumn("quality_check", text_counts(F.coalesce("text", F.lit("")).cast("binary")))
+
+
+def learn_cutoffs(counted: DataFrame, labels: DataFrame) -> dict[tuple[str, str], float]:
     """The cutoff for each (language, rule) that has a safe and useful one.
 
-    ``docs`` has doc_id, text and lang; ``labels`` has doc_id and quality (1 good, 0 bad, null unlabelled).  Every
-    labelled document that passes the base rule counts.  One row per language comes back, whatever the input's size.
+    ``counted`` is a stored table of doc_id, lang and quality_check; ``labels`` has doc_id and quality (1 good, 0 bad,
+    null unlabelled).  Every labelled document that passes the base rule counts.  One row per language comes back,
+    whatever the input's size.
     """
+    n = F.col("quality_check")
     known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
-    held_out = docs.select("doc_id", "lang", "text").join(known, "doc_id").select(
-        _stratum(F.col("lang")).alias("stratum"), "good", text_counts(F.col("text").cast("binary")).alias("n")
-    ).where(~base_failed(F.col("n")))
+    held_out = counted.where(~base_failed(n)).join(known, "doc_id").withColumn("stratum", _stratum(F.col("lang")))
     tries = [(rule, cutoff) for rule, cutoffs in RULES.items() for cutoff in cutoffs]
     hits = [
-        F.count_if((F.col("good") == good) & (_rate(rule, F.col("n")) > cutoff)).alias(f"{'good' if good else 'bad'}_{k}")
+        F.count_if((F.col("good") == good) & (_rate(rule, n) > cutoff)).alias(f"{'good' if good else 'bad'}_{k}")
         for k, (rule, cutoff) in enumerate(tries) for good in (True, False)
     ]
     error = ERROR / (len(tries) * (len(LANGUAGES) + 1))
@@ -119,16 +125,24 @@ def learn_cutoffs(docs: DataFrame, labels: DataFrame) -> dict[tuple[str, str], f
     return chosen
 
 
+def with_verdicts(counted: DataFrame, cutoffs: dict[tuple[str, str], float]) -> DataFrame:
+    """Add base_failed and kept to the struct ``quality_check`` of ``counted``, which has lang too."""
+    n, rejected = F.col("quality_check"), F.lit(False)
+    for (stratum, rule), cutoff in cutoffs.items():
+        rejected = rejected | ((_stratum(F.col("lang")) == stratum) & (_rate(rule, n) > cutoff))
+    checked = counted.withColumn("quality_check", n.withField("base_failed", base_failed(n)))
+    return checked.withColumn("quality_check", n.withField("kept", ~n["base_failed"] & ~rejected))
+
+
+def document_counts(docs: DataFrame) -> DataFrame:
+    """doc_id, lang and quality_check of every document of ``docs``, stored, so that texts are counted once."""
+    return stage(docs.sparkSession, with_counts(docs).select("doc_id", "lang", "quality_check"), "text-counts")
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a struct column ``quality_check``: the counts of ``COUNTS``, base_failed and kept.
 
     Works on every row and whole text; a null text counts as empty, and so fails the base rule.  Repeated rows get
     equal verdicts.  A column of that name in ``docs`` is replaced; others stay as they are.
     """
-    cutoffs = learn_cutoffs(docs, labels)
-    n, rejected = F.col("quality_check"), F.lit(False)
-    for (stratum, rule), cutoff in cutoffs.items():
-        rejected = rejected | ((_stratum(F.col("lang")) == stratum) & (_rate(rule, n) > cutoff))
-    counted = docs.withColumn("quality_check", text_counts(F.coalesce("text", F.lit("")).cast("binary")))
-    checked = counted.withColumn("quality_check", n.withField("base_failed", base_failed(n)))
-    return checked.withColumn("quality_check", n.withField("kept", ~n["base_failed"] & ~rejected))
+    return with_verdicts(with_counts(docs), learn_cutoffs(document_counts(docs), labels))
