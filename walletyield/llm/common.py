@@ -27,12 +27,12 @@ def with_group_totals(rows: DataFrame, keys: list[str], spread: Column, totals:
     or a cheap selection.
     """
     part = F.pmod(F.xxhash64(spread), F.lit(SPREAD)).cast("int")
-    parts = rows.groupBy(*keys, part.alias("_part")).agg(*[first.alias(name) for name, (first, _) in totals.items()])
+    parts = rows.groupBy(*keys, part.alias("part")).agg(*[first.alias(name) for name, (first, _) in totals.items()])
     groups = parts.groupBy(*keys).agg(
-        *[merge(name).alias(name) for name, (_, merge) in totals.items()], F.collect_list("_part").alias("_parts")
+        *[merge(name).alias(name) for name, (_, merge) in totals.items()], F.collect_list("part").alias("parts")
     )
-    groups = groups.withColumn("_part", F.explode("_parts")).drop("_parts")
-    return rows.withColumn("_part", part).join(groups, [*keys, "_part"]).drop("_part")
+    groups = groups.withColumn("part", F.explode("parts")).drop("parts")
+    return rows.withColumn("part", part).join(groups, [*keys, "part"])
 
 
 def document_key(doc_id: Column, text_sha256: Column) -> Column:

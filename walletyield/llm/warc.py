@@ -173,7 +173,7 @@ def write_archives(spark: SparkSession, pages: DataFrame) -> tuple[str, DataFram
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     grouped = with_group_totals(rows, ["digest"], F.col("page_id"), {"first_id": (F.min("page_id"), F.min)})
-    copy = F.row_number().over(Window.partitionBy("digest", "page_id").orderBy("url"))
+    copy = F.row_number().over(Window.partitionBy("digest", "part", "page_id").orderBy("url"))  # where the join put them
     first = F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("copy") == 1)
     response = first | (F.length("payload") < LEAST_SHARED_BYTES)
     marked = grouped.withColumn("copy", copy).select(
@@ -216,4 +216,4 @@ def read_archives(folder: str, listing: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(held, types)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return listing.repartition("archive").mapInArrow(read, schema)
+    return listing.repartition(max(1, listing.count())).mapInArrow(read, schema)  # archives are read side by side
