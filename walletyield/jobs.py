@@ -139,11 +139,11 @@ def rule_comparison(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
 
 
 def interest_reconciliation(
-    spark: SparkSession, tables_dir: str, period=LEDGER_PERIOD, as_of=AS_OF
+    spark: SparkSession, tables_dir: str, period=LEDGER_PERIOD
 ) -> DataFrame:
     """Posted ledger rows against recomputed payouts for the ledger's period."""
     return ledger.interest_reconciliation(
-        _ledger(spark, tables_dir), interest_payouts(spark, tables_dir, as_of), period[0], period[1]
+        _ledger(spark, tables_dir), interest_payouts(spark, tables_dir, period[1]), period[0], period[1]
     )
 
 

@@ -11,8 +11,9 @@ WITH u AS (
               THEN try_strptime(substr(transaction_date, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS event_time
   FROM u
 )
-SELECT m.user_id, m.transaction_id, m.transaction_date, m.amount, s.median_amount
-FROM m JOIN (SELECT user_id, CAST(median(CAST(amount AS DOUBLE)) AS DOUBLE) AS median_amount FROM m
-             WHERE user_id IS NOT NULL AND amount IS NOT NULL GROUP BY user_id HAVING count(*) >= 5) s
+SELECT m.user_id, m.transaction_id, m.transaction_date, m.amount, CAST(s.middle_two AS DOUBLE) / 2 AS median_amount
+FROM m JOIN (SELECT user_id, sorted[(n + 1) // 2] + sorted[n // 2 + 1] AS middle_two
+             FROM (SELECT user_id, count(*) AS n, list_sort(list(amount)) AS sorted FROM m
+                   WHERE user_id IS NOT NULL AND amount IS NOT NULL GROUP BY user_id HAVING count(*) >= 5)) s
   ON m.user_id = s.user_id
-WHERE m.amount IS NOT NULL AND CAST(m.amount AS DOUBLE) > 10 * s.median_amount
+WHERE m.amount IS NOT NULL AND 2 * m.amount > 10 * s.middle_two

@@ -275,13 +275,17 @@ def activity_sessions(movements: DataFrame, gap_minutes: int = 30) -> DataFrame:
     day) or, for a day's first movement, from the previous active day's
     last time; session numbers are the count of session starts before a
     movement, summed per day over a window of one row per day and then
-    within the day.  The final ``groupBy`` is a partial aggregate, so a long
+    within the day.  Movements of the same second become one row with a
+    count first, so that their order can't matter.  The final ``groupBy`` is a partial aggregate, so a long
     session of a hot wallet is reduced map-side.
 
     Output: user_id, session_start, session_end, movements.
     """
-    m = movements.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "user_id", "event_time", F.to_date("event_time").alias("day")
+    m = (
+        movements.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("user_id", "event_time")
+        .agg(F.count(F.lit(1)).alias("movements"))
+        .withColumn("day", F.to_date("event_time"))
     )
     in_day = Window.partitionBy("user_id", "day").orderBy("event_time")
     by_day = Window.partitionBy("user_id").orderBy("day")
@@ -291,6 +295,7 @@ def activity_sessions(movements: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "user_id",
         "day",
         "event_time",
+        "movements",
         F.coalesce(F.lag("event_time").over(in_day), F.col("prev_day_time")).alias("prev_time"),
     )
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
@@ -312,5 +317,5 @@ def activity_sessions(movements: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return numbered.groupBy("user_id", "session").agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("movements"),
+        F.sum("movements").alias("movements"),
     ).select("user_id", "session_start", "session_end", "movements")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,12 +122,12 @@ def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10_000
     bracket is a partial aggregate, and only values inside the bracket (about
     a thousandth of a group) are ranked by a window to find the middle ranks.
     The median is the mean of the values at ranks ``(n + 1) // 2`` and
-    ``n // 2 + 1``.
+    ``n // 2 + 1``, in decimals where the values are.
 
     Output: key, n, median.
     """
     margin = 5.0 / accuracy
-    v = values.select(F.col(key).alias("k"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    v = values.select(F.col(key).alias("k"), F.col(value).alias("v")).where(F.col("v").isNotNull())
     stats = v.groupBy("k").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [0.5 - margin, 0.5 + margin], accuracy).alias("br"),
@@ -147,8 +149,8 @@ def large_movement_alerts(transactions: DataFrame, factor: float = 10.0, min_mov
     The median is exact (mean of the two middle values for an even count),
     computed by :func:`exact_median` so that a hot wallet is never gathered
     in one task; wallets with fewer than ``min_movements`` movements are
-    skipped.  Joins on the wallet rely on adaptive execution to split a hot
-    wallet's partition.
+    skipped.  Amounts are compared in decimals: one of exactly ``factor``
+    times the median is no alert.
 
     Output: user_id, transaction_id, transaction_date, amount, median_amount.
     """
@@ -157,8 +159,8 @@ def large_movement_alerts(transactions: DataFrame, factor: float = 10.0, min_mov
         "user_id", F.col("median").alias("median_amount")
     )
     j = m.join(med, "user_id")
-    return j.where(F.col("amount").cast("double") > F.lit(factor) * F.col("median_amount")).select(
-        "user_id", "transaction_id", "transaction_date", "amount", "median_amount"
+    return j.where(F.col("amount") > F.lit(Decimal(str(factor))) * F.col("median_amount")).select(
+        "user_id", "transaction_id", "transaction_date", "amount", F.col("median_amount").cast("double")
     )
 
 
