@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletyield.operators.closes import daily_closing_balances, latest_row, with_event_fields
-from walletyield.operators.common import broadcast_if_bounded
 from walletyield.operators.rates import rate_calendar
 from walletyield.policy import DEFAULT_POLICY, InterestPolicy
 
@@ -106,7 +105,7 @@ def interest_payouts(
 
     Output: transaction_id, user_id, date, transaction_type, amount, currency.
     """
-    cal = broadcast_if_bounded(rate_calendar(rates, policy).select("date", "daily_rate_dec"))
+    cal = rate_calendar(rates, policy).select("date", "daily_rate_dec")
     eligible = eligibility.where(F.col("is_eligible")).join(cal, "date", "inner")
     money = f"decimal(18,{policy.money_scale})"
     return eligible.select(
@@ -137,7 +136,7 @@ def compounded_balance(
     """
     money = f"decimal(18,{policy.money_scale})"
     hist = idle_24h_eligibility(daily_balance_history(transactions, as_of, keep_close_date=True), policy)
-    cal = broadcast_if_bounded(rate_calendar(rates, policy).select("date", F.col("daily_rate_dec").alias("rate")))
+    cal = rate_calendar(rates, policy).select("date", F.col("daily_rate_dec").alias("rate"))
     idle = F.coalesce(F.col("idle_hours") >= F.lit(float(policy.idle_hours)), F.lit(False))
     days = hist.join(cal, "date", "left").select(
         "user_id", "close_date", "balance", F.struct("date", idle.alias("idle"), "rate").alias("day")
