@@ -6,6 +6,7 @@ from walletyield.functions.columns import (
     event_time,
     month_start,
     movement_type,
+    null_safe_match,
     rate_date,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "event_time",
     "month_start",
     "movement_type",
+    "null_safe_match",
     "rate_date",
 ]

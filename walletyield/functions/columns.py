@@ -5,6 +5,8 @@ All are Spark built-ins, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,3 +64,8 @@ def movement_type(c: str | Column = "transaction_type") -> Column:
 def month_start(c: str | Column) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(c), "month")
+
+
+def null_safe_match(left: str, right: str, keys: list[str]) -> Column:
+    """Join condition of two aliased tables: every key equal, NULL matching NULL."""
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])

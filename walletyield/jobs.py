@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from walletyield.operators import approx, closes, history, interest, ledger, movements, rates, reports
+from walletyield.plans.quarantine import quarantine_movements
 from walletyield.policy import DEFAULT_POLICY
+from walletyield.session import scratch_path
+from walletyield.sinks.parts import write_version
 from walletyield.sources import landing, read_table
 
 
@@ -147,10 +150,13 @@ def interest_reconciliation(
     )
 
 
-def payout_ledger_upsert(spark: SparkSession, tables_dir: str, run_time=None, as_of=AS_OF) -> DataFrame:
-    """The ledger after merging this run's payouts (the merged rows; writing is the caller's)."""
+def payout_ledger_upsert(
+    spark: SparkSession, tables_dir: str, run_time=None, as_of=AS_OF, ledger_path: str | None = None
+) -> DataFrame:
+    """The ledger after merging this run's payouts, stored as a new version at ``ledger_path`` (default: scratch)."""
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
-    return ledger.upsert_payouts(_ledger(spark, tables_dir), interest_payouts(spark, tables_dir, as_of), run_time)
+    merged = ledger.upsert_payouts(_ledger(spark, tables_dir), interest_payouts(spark, tables_dir, as_of), run_time)
+    return write_version(spark, merged, ledger_path or scratch_path(spark, "ledger"))
 
 
 def wallet_statement_with_interest(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -203,9 +209,15 @@ def amount_balance_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movements.amount_balance_mismatch(_tx(spark, tables_dir))
 
 
-def transaction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Movements that fail validation, with the failed rules."""
-    return movements.split_quarantine(_tx(spark, tables_dir))[1]
+def transaction_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Movements that fail validation, with the failed rules.
+
+    Stores them, the valid movements and the counts per rule in folders
+    ``quarantine``, ``bronze`` and ``quarantine_counts`` of ``output_dir`` (default: scratch).
+    """
+    out = output_dir or scratch_path(spark, "validation")
+    tables = [f"{out}/{name}" for name in ("bronze", "quarantine", "quarantine_counts")]
+    return quarantine_movements(spark, _tx(spark, tables_dir), *tables)
 
 
 def currency_check(spark: SparkSession, tables_dir: str) -> DataFrame:

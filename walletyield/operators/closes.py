@@ -47,6 +47,16 @@ def earliest_row(*payload: str) -> F.Column:
     return F.min(F.struct(*[F.col(c) for c in keys + rest]))
 
 
+def day_parts(transactions: DataFrame, payload: list[str] | tuple[str, ...] = tuple(CLOSE_PAYLOAD)) -> DataFrame:
+    """Per (user_id, date), the last movement as struct ``close`` and the number of ``movements``.
+
+    Parts of separate sets of movements merge by the greatest ``close`` and the sum of ``movements``.
+    """
+    return with_event_fields(transactions).groupBy("user_id", "date").agg(
+        latest_row(*payload).alias("close"), F.count(F.lit(1)).alias("movements")
+    )
+
+
 def daily_closing_balances(transactions: DataFrame, payload: list[str] | tuple[str, ...] = tuple(CLOSE_PAYLOAD)) -> DataFrame:
     """One row per (user_id, date) with the day's closing movement and the day's movement count.
 
@@ -60,14 +70,9 @@ def daily_closing_balances(transactions: DataFrame, payload: list[str] | tuple[s
     then carries only those (Catalyst does not prune inside it).  The
     payload may name ``event_time`` to keep the close's parsed time.
     """
-    t = with_event_fields(transactions)
-    agg = t.groupBy("user_id", "date").agg(
-        latest_row(*payload).alias("close"), F.count(F.lit(1)).alias("movements")
-    )
-    out = agg.select(
+    return day_parts(transactions, payload).select(
         "user_id",
         "date",
         *[F.col("close." + c).alias(c) for c in payload],
         "movements",
     )
-    return out

@@ -21,22 +21,19 @@ from walletyield.operators.ledger import upsert_payouts
 from walletyield.plans.ingest import bronze_ingest, read_bronze
 from walletyield.plans.publish import read_landed_rates
 from walletyield.policy import DEFAULT_POLICY, InterestPolicy
-from walletyield.schemas import PAYOUT_LEDGER
 from walletyield.sinks.parquet import overwrite_parquet, stage
+from walletyield.sinks.parts import read_version, write_version
 
 
 def upsert_ledger(
     spark: SparkSession, ledger_path: str, payouts: DataFrame, run_time: dt.datetime
 ) -> DataFrame:
-    """Merge ``payouts`` into the Parquet ledger at ``ledger_path``; returns the merged ledger.
+    """Merge ``payouts`` into the versioned ledger at ``ledger_path``; returns the merged ledger.
 
-    The merge is staged before the ledger is overwritten, because it reads
-    the ledger it replaces; the staged copy also serves as a recovery point.
+    The merge becomes the next version.  Earlier ones stay, so a stop while
+    writing leaves the ledger as it was.
     """
-    ledger = spark.read.schema(PAYOUT_LEDGER).parquet(ledger_path)
-    merged = stage(spark, upsert_payouts(ledger, payouts, run_time), "ledger-merge")
-    overwrite_parquet(merged, ledger_path)
-    return spark.read.schema(PAYOUT_LEDGER).parquet(ledger_path)
+    return write_version(spark, upsert_payouts(read_version(spark, ledger_path), payouts, run_time), ledger_path)
 
 
 def documented_payout_run(

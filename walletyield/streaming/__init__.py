@@ -2,9 +2,9 @@
 
 Each job reads files as they arrive (``readStream`` with a declared schema),
 keeps its progress in a checkpoint folder and maintains a Parquet result
-table.  Writes from ``foreachBatch`` are deterministic functions of the
-micro-batch and the table state, so a batch replayed after a restart
-rewrites the same rows: results are exactly once.
+table.  A micro-batch stores only its own part of the result, under its
+number, and reading merges the parts.  A batch replayed after a restart
+overwrites its part: results are exactly once.
 """
 
 from importlib import resources

@@ -18,19 +18,17 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletyield.functions import event_date, event_time, movement_type
-from walletyield.operators.closes import CLOSE_PAYLOAD, latest_row
-from walletyield.operators.interest import daily_interest_from_closes, with_activity_gap
+from walletyield.functions import event_time, movement_type, null_safe_match
+from walletyield.operators.closes import CLOSE_PAYLOAD, day_parts
+from walletyield.operators.interest import changed_interest
 from walletyield.operators.movements import activity_sessions
 from walletyield.plans.ingest import read_bronze, to_bronze
-from walletyield.plans.publish import wallet_bucket
 from walletyield.policy import DEFAULT_POLICY, InterestPolicy
 from walletyield.schemas import DAILY_INTEREST_COLUMNS, FEED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_RECORD, TRANSACTIONS
-from walletyield.sinks.parquet import replace_partitions, stage, table_exists
-from walletyield.streaming.tables import in_partitions, null_safe_match, upsert_rows
+from walletyield.sinks.parquet import replace_partitions, table_exists
+from walletyield.sinks.parts import PART, newest_rows, read_parts, write_part
 
-# Rows may arrive this long after the newest event date seen; the watermark
-# delay is one day more because dates are compared at midnight.
+# Deduplication looks for a movement's earlier copy this many file dates back.
 LATE_DAYS = 6
 
 # Delivery files keep their landing time; files of any age in the folder are taken.
@@ -124,13 +122,8 @@ def streaming_dedupe_transactions(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        first = stage(
-            spark,
-            batch.groupBy(*FEED_COLUMNS).agg(F.min("source_file").alias("source_file")).withColumn(
-                "file_date", _file_date()
-            ),
-            "dedupe-batch",
-        )
+        first = batch.groupBy(*FEED_COLUMNS).agg(F.min("source_file").alias("source_file"))
+        first = first.withColumn("file_date", _file_date())
         if table_exists(spark, clean_path):
             seen = spark.read.parquet(clean_path).where(
                 (F.col("batch_id") < batch_id) & _recent_files(first, late_days)
@@ -148,39 +141,29 @@ def streaming_dedupe_transactions(
 # --- daily closes and interest -----------------------------------------------------------------
 
 
-def _daily_close_updates(stream: DataFrame, payload, late_days: int) -> DataFrame:
-    t = stream.withColumn("date", event_date("transaction_date")).withColumn(
-        "event_time", event_time("transaction_date")
-    )
-    t = t.withColumn("day_ts", F.col("date").cast("timestamp")).withWatermark("day_ts", f"{late_days + 1} days")
-    agg = t.groupBy("user_id", "date", "day_ts").agg(
-        latest_row(*payload).alias("close"), F.count(F.lit(1)).alias("movements")
+def _merged_closes(parts: DataFrame, payload: list[str]) -> DataFrame:
+    """Daily closes from the parts that micro-batches stored, with the newest ``part_id`` of each day."""
+    merged = parts.groupBy("user_id", "date").agg(
+        F.max("close").alias("close"), F.sum("movements").alias("movements"), F.max(PART).alias(PART)
     )
-    return agg.select("user_id", "date", *[F.col("close." + c).alias(c) for c in payload], "movements")
+    return merged.select("user_id", "date", *[F.col("close." + c).alias(c) for c in payload], "movements", PART)
 
 
 def streaming_daily_close(
-    spark: SparkSession,
-    stream_dir: str,
-    result_path: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
-    late_days: int = LATE_DAYS,
+    spark: SparkSession, stream_dir: str, result_path: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Daily closing balances kept current from the movement stream.
 
-    A stateful aggregation on (wallet, date) keeps each day's best row and
-    count in the state store; a watermark on the date lets state of days more
-    than ``late_days`` behind the newest date go.  Updated groups are upserted
-    into the result table, partitioned by date.
+    Each micro-batch stores the last movement and the count of its own
+    wallet-days; reading merges them.  No watermark is needed: a row counts
+    however late it is, and a date far in the future affects no other row.
     """
-    updates = _daily_close_updates(movement_stream(spark, stream_dir, max_files_per_trigger), CLOSE_PAYLOAD, late_days)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(spark, batch, result_path, ["user_id", "date"], "date")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_part(day_parts(batch), result_path, batch_id)
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return spark.read.parquet(result_path).select("user_id", "date", *CLOSE_PAYLOAD, "movements")
+    _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint)
+    return _merged_closes(read_parts(spark, result_path), CLOSE_PAYLOAD).drop(PART)
 
 
 def streaming_daily_interest(
@@ -191,116 +174,72 @@ def streaming_daily_interest(
     closes_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
-    late_days: int = LATE_DAYS,
-    n_buckets: int = 64,
     policy: InterestPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The daily interest table kept current from the movement stream and a static rate table.
 
-    Changed daily closes are upserted into a closes table; every wallet with
-    a changed close is then re-priced from its closes (a late row changes its
-    own day and the gap of the next active day) and its rows are replaced in
-    the result.  Both tables are partitioned by a hash bucket of the wallet.
+    A micro-batch stores its part of the daily closes, then the interest of
+    the wallet-days that it affects: a late row changes its own day and the
+    gap of the next active day.  On reading, the newest rows of a day count.
     """
-    updates = _daily_close_updates(
-        movement_stream(spark, stream_dir, max_files_per_trigger), ["balance_after"], late_days
-    ).withColumn("wallet_bucket", wallet_bucket(n_buckets))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = stage(spark, batch, "close-updates")
-        upsert_rows(spark, batch, closes_path, ["user_id", "date"], "wallet_bucket")
-        touched = batch.select("user_id", "wallet_bucket").distinct()
-        closes = spark.read.parquet(closes_path).where(in_partitions(touched, "wallet_bucket"))
-        mine = closes.alias("c").join(touched.alias("t"), null_safe_match("c", "t", ["user_id"]), "left_semi")
-        priced = daily_interest_from_closes(with_activity_gap(mine, policy), rates, policy)
-        priced = priced.withColumn("wallet_bucket", wallet_bucket(n_buckets))
-        upsert_rows(spark, priced, result_path, ["user_id", "date"], "wallet_bucket", replace_all_of=["user_id"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_part(day_parts(batch, ["balance_after"]), closes_path, batch_id)
+        parts = read_parts(spark, closes_path, batch_id)
+        touched = parts.where(F.col(PART) == batch_id).select("user_id").distinct()
+        mine = parts.alias("p").join(touched.alias("t"), null_safe_match("p", "t", ["user_id"]), "left_semi")
+        closes = _merged_closes(mine, ["balance_after"]).withColumn("changed", F.col(PART) == batch_id)
+        write_part(changed_interest(closes, rates, policy), result_path, batch_id)
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return spark.read.parquet(result_path).select(*DAILY_INTEREST_COLUMNS)
+    _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint)
+    return newest_rows(read_parts(spark, result_path), ["user_id", "date"]).select(*DAILY_INTEREST_COLUMNS)
 
 
 # --- event-time counts and sessions ------------------------------------------------------------
 
 
 def hourly_movement_counts_stream(
-    spark: SparkSession,
-    stream_dir: str,
-    result_path: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
-    late_days: int = LATE_DAYS,
+    spark: SparkSession, stream_dir: str, result_path: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Movements and amount per one-hour event-time window and normalized type.
 
     Windows are taken on the zone-less event time, so they are whole wall-clock
-    hours in any session time zone.  They stay open for ``late_days`` (plus a
-    day) behind the newest event time; updated windows are upserted into the
-    result, partitioned by day.
+    hours in any session time zone.  Each micro-batch stores its own counts and
+    sums; reading adds them up, late rows included.
     """
-    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-    s = movement_stream(spark, stream_dir, max_files_per_trigger).withColumn(
-        "event_time", event_time("transaction_date")
-    )
-    # Watermarks need an instant: read the wall clock as UTC, independent of the session zone.
-    s = s.where(F.col("event_time").isNotNull()).withColumn(
-        "instant", F.timestamp_seconds(F.expr(f"timestampdiff(SECOND, {epoch}, event_time)"))
-    )
-    s = s.withWatermark("instant", f"{late_days + 1} days")
-    agg = s.groupBy(F.window("instant", "1 hour"), movement_type("transaction_type").alias("type")).agg(
-        F.count(F.lit(1)).alias("movements"), F.sum("amount").cast("decimal(28,2)").alias("total_amount")
-    )
-    start = F.expr(f"timestampadd(SECOND, unix_seconds(window.start), {epoch})")
-    out = agg.select(start.alias("window_start"), "type", "movements", "total_amount").withColumn(
-        "day", F.to_date("window_start")
-    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(spark, batch, result_path, ["window_start", "type"], "day")
-
-    _run(out.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return spark.read.parquet(result_path).select("window_start", "type", "movements", "total_amount")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.withColumn("event_time", event_time("transaction_date")).where("event_time IS NOT NULL")
+        counts = timed.groupBy(
+            F.window("event_time", "1 hour")["start"].alias("window_start"),
+            movement_type("transaction_type").alias("type"),
+        ).agg(F.count(F.lit(1)).alias("movements"), F.sum("amount").alias("total_amount"))
+        write_part(counts, result_path, batch_id)
+
+    _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint)
+    return read_parts(spark, result_path).groupBy("window_start", "type").agg(
+        F.sum("movements").alias("movements"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount")
+    )
 
 
 def activity_sessions_stream(
     spark: SparkSession,
     stream_dir: str,
-    result_path: str,
     movements_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
     gap_minutes: int = 30,
-    late_days: int = LATE_DAYS,
-    n_buckets: int = 64,
 ) -> DataFrame:
     """Activity sessions per wallet from the movement stream, merged when a late row bridges two.
 
-    Movements are deduplicated into a table partitioned by wallet bucket and
-    batch; each batch re-sessionizes the wallets that received new movements
-    (reading only their buckets) and replaces their sessions in the result.
+    Each micro-batch stores its distinct movements.  Repeats in other batches,
+    however late, are dropped and sessions built on reading, because one late
+    row can join sessions and one repeat must not count twice.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*FEED_COLUMNS).agg(F.min("source_file").alias("source_file"))
-        first = first.withColumn("file_date", _file_date()).withColumn("wallet_bucket", wallet_bucket(n_buckets))
-        first = stage(spark, first, "session-batch")
-        if table_exists(spark, movements_path):
-            seen = spark.read.parquet(movements_path).where(
-                (F.col("batch_id") < batch_id) & _recent_files(first, late_days)
-            )
-            first = first.alias("n").join(
-                seen.select(*FEED_COLUMNS).alias("s"), null_safe_match("n", "s", FEED_COLUMNS), "left_anti"
-            )
-        fresh = stage(spark, first.withColumn("batch_id", F.lit(batch_id)), "new-movements")
-        replace_partitions(fresh, movements_path, ["wallet_bucket", "batch_id"])
-        touched = fresh.where(F.col("user_id").isNotNull()).select("user_id", "wallet_bucket").distinct()
-        moves = spark.read.parquet(movements_path).where(in_partitions(touched, "wallet_bucket"))
-        mine = moves.alias("m").join(touched.alias("t"), null_safe_match("m", "t", ["user_id"]), "left_semi")
-        sessions = activity_sessions(mine.withColumn("event_time", event_time("transaction_date")), gap_minutes)
-        sessions = sessions.withColumn("wallet_bucket", wallet_bucket(n_buckets))
-        upsert_rows(
-            spark, sessions, result_path, ["user_id", "session_start"], "wallet_bucket", replace_all_of=["user_id"]
-        )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch.where("user_id IS NOT NULL").select(*FEED_COLUMNS).distinct(), movements_path, batch_id)
 
-    _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(result_path).select("user_id", "session_start", "session_end", "movements")
+    _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint)
+    once = read_parts(spark, movements_path).select(*FEED_COLUMNS).distinct()
+    return activity_sessions(once.withColumn("event_time", event_time("transaction_date")), gap_minutes)
