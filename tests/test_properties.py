@@ -195,19 +195,16 @@ def test_daily_rate_law_and_zero_rate(spark):
 
 
 def test_decimal_bonus_rounds_half_even(spark):
-    # A rate row chosen so that balance * rate lands on half cents: 2.665 and 2.675.
+    # An annual rate of 0.1% a day, so that balance * rate lands on half cents: 2.665 and 2.675.
     tx = _rows(spark, [
         ("t1", "a", "2025-01-01T10:00:00", "Deposit", 1, 0, 1, "f"),
         ("t2", "a", "2025-01-02T10:00:00", "Deposit", 1, 1, 2665, "f"),
         ("t3", "b", "2025-01-01T10:00:00", "Deposit", 1, 0, 1, "f"),
         ("t4", "b", "2025-01-02T10:00:00", "Deposit", 1, 1, 2675, "f"),
     ])
-    flagged = interest.flagged_closes(tx)
-    priced = flagged.where("is_eligible").select(
-        "user_id", F.bround(F.col("balance_after") * F.lit(Decimal("0.001000000000")), 2).alias("bonus")
-    )
-    got = {r.user_id: r.bonus for r in priced.collect()}
-    assert got == {"a": Decimal("2.66"), "b": Decimal("2.68")}
+    priced = interest.decimal_interest(tx, _rates(spark, [("2025-01-02", 100 * (1.001**252 - 1), "r")]))
+    got = {r.user_id: (r.amount_cdi_bonus, r.balance_new) for r in priced.where("is_eligible").collect()}
+    assert got == {"a": (Decimal("2.66"), Decimal("2667.66")), "b": (Decimal("2.68"), Decimal("2677.68"))}
 
 
 def test_idle_day_boundaries_and_as_of(spark):

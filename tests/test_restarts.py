@@ -115,6 +115,17 @@ def test_streamed_hours(spark, tmp_path, monkeypatch):
     assert sum(n for n, _ in counts.values()) == 9
 
 
+def test_streamed_bronze_takes_new_files_once(spark, tmp_path):
+    feed, bronze, state = tmp_path / "raw", str(tmp_path / "bronze"), str(tmp_path / "state")
+    feed.mkdir()
+    for k in range(3):
+        records = movements(spark, [k]).drop("source_file").toJSON().collect()
+        (feed / f"transactions{k}.json").write_text("[" + ",".join(records) + "]")
+        got = streams.streaming_bronze_ingest(spark, str(feed), bronze, state)
+        assert rows(got, ["transaction_id"]) == rows(movements(spark, range(k + 1)), ["transaction_id"])
+    assert {r.source_file for r in got.collect()} == {f"transactions{k}.json" for k in range(3)}
+
+
 def test_refresh_makes_up_for_stops(spark, tmp_path, monkeypatch):
     bronze, table, log = (str(tmp_path / n) for n in ("bronze", "published", "log"))
 

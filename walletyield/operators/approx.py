@@ -44,14 +44,12 @@ def heavy_hitter_wallets(transactions: DataFrame, min_share: float = 0.01) -> Da
     """Wallets holding at least ``min_share`` of all rows with a wallet.
 
     Per-wallet counts are a partial aggregate (a hot wallet collapses to one
-    row per task before the shuffle).  The grand total is a one-row aggregate
-    of those counts, attached by an equi-join on a constant key with the
-    one-row side broadcast.
+    row per task before the shuffle).  The number of all rows is a scalar
+    subquery.
 
     Output: user_id, share_est.
     """
-    per = transactions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = per.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(1))
-    j = per.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    share = (F.col("n") / F.col("total")).alias("share_est")
-    return j.select("user_id", share).where(F.col("share_est") >= min_share)
+    owned = transactions.where(F.col("user_id").isNotNull())
+    per = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / owned.agg(F.count(F.lit(1))).scalar()
+    return per.select("user_id", share.alias("share_est")).where(F.col("share_est") >= min_share)
