@@ -53,13 +53,14 @@ def balance_chain_breaks(transactions: DataFrame) -> DataFrame:
     Output: user_id, transaction_id, event_time, prev_balance_after, balance_before, difference.
     """
     m = (
-        unique_movements(transactions)
+        with_event_fields(transactions)
         .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-        .withColumn("day", F.to_date("event_time"))
+        .select(*FEED_COLUMNS, "event_time", F.to_date("event_time").alias("day"))
     )
     order = ["event_time", "transaction_id", "balance_after", *_TIE_BREAK]
     in_day = Window.partitionBy("user_id", "day").orderBy(*order)
-    ranked = m.select(
+    # Repeats share wallet and day, so one shuffle serves deduplication, window and join.
+    ranked = m.repartition("user_id", "day").distinct().select(
         "user_id",
         "day",
         "transaction_id",
@@ -73,13 +74,8 @@ def balance_chain_breaks(transactions: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("user_id").orderBy("day")
     prev_day = day_last.select("user_id", "day", F.lag("last_ba").over(by_day).alias("prev_day_ba"))
-    firsts = ranked.where("first_of_day").join(prev_day, ["user_id", "day"], "left").select(
-        "user_id", "transaction_id", "event_time", "balance_before", F.col("prev_day_ba").alias("prev")
-    )
-    rest = ranked.where(~F.col("first_of_day")).select(
-        "user_id", "transaction_id", "event_time", "balance_before", F.col("prev_in_day").alias("prev")
-    )
-    both = firsts.unionByName(rest).where(
+    prev = F.when(F.col("first_of_day"), F.col("prev_day_ba")).otherwise(F.col("prev_in_day"))
+    both = ranked.join(prev_day, ["user_id", "day"], "left").withColumn("prev", prev).where(
         F.col("prev").isNotNull() & F.col("balance_before").isNotNull() & (F.col("prev") != F.col("balance_before"))
     )
     return both.select(
