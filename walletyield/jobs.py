@@ -13,11 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletyield.operators import approx, closes, history, interest, ledger, movements, rates, reports
+from walletyield.operators import approx, closes, history, interest, landings, ledger, movements, rates, reports
+from walletyield.plans.payouts import post_payouts
 from walletyield.plans.quarantine import quarantine_movements
 from walletyield.policy import DEFAULT_POLICY
 from walletyield.session import scratch_path
-from walletyield.sinks.parts import write_version
+from walletyield.sinks.parts import write_part, write_version
 from walletyield.sources import landing, read_table
 
 
@@ -92,6 +93,7 @@ AS_OF = dt.date(2024, 6, 30)
 BALANCE_INSTANT = dt.datetime(2024, 3, 31, 23, 59, 59)
 MONTH_ENDS = history.month_ends_between(dt.date(2024, 1, 1), dt.date(2024, 6, 30))
 LEDGER_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+FIRST_RUN, RUN_DATE = dt.date(2024, 1, 2), dt.date(2024, 7, 10)
 THRESHOLDS = [0, 50, 100, 200, 500, 1000]
 
 
@@ -159,6 +161,27 @@ def payout_ledger_upsert(
     return write_version(spark, merged, ledger_path or scratch_path(spark, "ledger"))
 
 
+def payout_ledger_history(
+    spark: SparkSession, tables_dir: str, run_date=RUN_DATE, as_of=AS_OF, postings_path: str | None = None
+) -> DataFrame:
+    """Every version of each payout id, this run's included, kept as postings at ``postings_path`` (default: scratch)."""
+    path = postings_path or scratch_path(spark, "postings")
+    write_part(_ledger(spark, tables_dir), path, 0)
+    return ledger.ledger_history(post_payouts(spark, path, interest_payouts(spark, tables_dir, as_of), run_date))
+
+
+def nightly_payout_runs(spark: SparkSession, tables_dir: str, first_run=FIRST_RUN, last_run=RUN_DATE, as_of=AS_OF) -> DataFrame:
+    """What each night's payout run posts from the files landed by then, corrections included."""
+    return landings.nightly_payout_runs(
+        _tx(spark, tables_dir), _rates(spark, tables_dir), _listing(spark, tables_dir), first_run, last_run, as_of
+    )
+
+
+def late_file_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published wallet-days that each delivery file changes, before and after it."""
+    return landings.late_file_impact(_tx(spark, tables_dir), _rates(spark, tables_dir), _listing(spark, tables_dir))
+
+
 def wallet_statement_with_interest(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Delivered movements interleaved with the interest payouts credited to the wallet."""
     return ledger.wallet_statement(
@@ -176,6 +199,13 @@ def month_end_balances(spark: SparkSession, tables_dir: str, month_ends=None) ->
     return history.month_end_balances(_tx(spark, tables_dir), month_ends or MONTH_ENDS)
 
 
+def monthly_balance_rollforward(spark: SparkSession, tables_dir: str, month_ends=None) -> DataFrame:
+    """Opening balance, money in and out, unexplained change and closing balance per wallet and month."""
+    ends = month_ends or MONTH_ENDS
+    before = min(ends).replace(day=1) - dt.timedelta(days=1)
+    return history.monthly_balance_rollforward(_tx(spark, tables_dir), [before, *ends])
+
+
 def dormant_wallets(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Wallets holding money with no movement in the 30 days before ``as_of``."""
     return history.dormant_wallets(_tx(spark, tables_dir), as_of, 30)

@@ -22,12 +22,14 @@ On the history:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletyield.operators.closes import daily_closing_balances, latest_row, with_event_fields
-from walletyield.operators.rates import rate_calendar
+from walletyield.operators.closes import daily_closing_balances, earliest_row, latest_row, with_event_fields
+from walletyield.operators.movements import unique_movements
+from walletyield.operators.rates import rate_array, rate_calendar
 from walletyield.policy import DEFAULT_POLICY, InterestPolicy
 
 
@@ -35,38 +37,39 @@ def _date_lit(d: dt.date | str) -> F.Column:
     return F.lit(d if isinstance(d, str) else d.isoformat()).cast("date")
 
 
-def daily_balance_history(transactions: DataFrame, as_of: dt.date | str, keep_close_date: bool = False) -> DataFrame:
-    """One row per wallet per calendar day from its first close through ``as_of``.
+def close_spans(transactions: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Each wallet's daily closes through ``as_of`` with the days on which they are the latest.
 
-    Rows with NULL ``user_id`` or NULL date are left out and closes after
-    ``as_of`` ignored.  ``balance`` is the latest close's ``balance_after`` and
-    ``last_movement_at`` that close's event time (NULL when unreadable).
+    Rows with NULL ``user_id`` or NULL date are left out.
 
-    Output: user_id, date, balance, last_movement_at (plus close_date when
-    ``keep_close_date``).
+    Output: user_id, close_date, until, balance, last_movement_at.
     """
     cut = _date_lit(as_of)
     closes = daily_closing_balances(
         transactions.where(F.col("user_id").isNotNull()), ["balance_after", "event_time"]
     ).where(F.col("date").isNotNull() & (F.col("date") <= cut))
     w = Window.partitionBy("user_id").orderBy("date")
-    until = F.coalesce(F.date_sub(F.lead("date").over(w), 1), cut)
-    spans = closes.select(
+    return closes.select(
         "user_id",
         F.col("date").alias("close_date"),
-        until.alias("until"),
+        F.coalesce(F.date_sub(F.lead("date").over(w), 1), cut).alias("until"),
         F.col("balance_after").alias("balance"),
         F.col("event_time").alias("last_movement_at"),
     )
-    days = spans.select(
-        "user_id",
-        F.explode(F.sequence("close_date", "until")).alias("date"),
-        "balance",
-        "last_movement_at",
-        "close_date",
-    )
-    cols = ["user_id", "date", "balance", "last_movement_at"] + (["close_date"] if keep_close_date else [])
-    return days.select(*cols)
+
+
+def daily_balance_history(transactions: DataFrame, as_of: dt.date | str, keep_close_date: bool = False) -> DataFrame:
+    """One row per wallet per calendar day from its first close through ``as_of``.
+
+    ``balance`` is the latest close's ``balance_after`` and
+    ``last_movement_at`` that close's event time (NULL when unreadable).
+
+    Output: user_id, date, balance, last_movement_at (plus close_date when
+    ``keep_close_date``).
+    """
+    days = F.explode(F.sequence("close_date", "until")).alias("date")
+    more = ["close_date"] if keep_close_date else []
+    return close_spans(transactions, as_of).select("user_id", days, "balance", "last_movement_at", *more)
 
 
 def idle_hours(last_movement_at: str = "last_movement_at", day: str = "date") -> F.Column:
@@ -95,7 +98,7 @@ def payout_id(policy: InterestPolicy = DEFAULT_POLICY) -> F.Column:
 
 
 def interest_payouts(
-    eligibility: DataFrame, rates: DataFrame, policy: InterestPolicy = DEFAULT_POLICY
+    eligibility: DataFrame, rates: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One interest transaction per eligible wallet-day that has a usable rate.
 
@@ -103,7 +106,7 @@ def interest_payouts(
     half-even to cents.  Payouts do not compound and are not movements.  The
     rate calendar has at most one row per date, so it is broadcast.
 
-    Output: transaction_id, user_id, date, transaction_type, amount, currency.
+    Output: transaction_id, user_id, date, transaction_type, amount, currency, and the columns to ``keep``.
     """
     cal = rate_calendar(rates, policy).select("date", "daily_rate_dec")
     eligible = eligibility.where(F.col("is_eligible")).join(cal, "date", "inner")
@@ -115,6 +118,7 @@ def interest_payouts(
         F.lit(policy.payout_type).alias("transaction_type"),
         F.bround(F.col("balance") * F.col("daily_rate_dec"), policy.money_scale).cast(money).alias("amount"),
         F.lit(policy.currency).alias("currency"),
+        *keep,
     )
 
 
@@ -128,34 +132,29 @@ def compounded_balance(
 
     Between two closes a wallet's balance only changes by payouts, and each
     day's payout is rounded to cents, so the balance is a per-day recurrence.
-    It runs inside one segment (a close and the days until the next close)
-    with Spark's ``aggregate`` higher-order function over the segment's days
-    in date order; a segment holds at most one row per calendar day.
+    It runs over the days of one close, from its date until the next close,
+    with Spark's ``aggregate`` higher-order function.  The rates, one per
+    calendar day, are a single small array that every task looks days up in.
 
     Output: user_id, date, balance, payout, balance_end.
     """
     money = f"decimal(18,{policy.money_scale})"
-    hist = idle_24h_eligibility(daily_balance_history(transactions, as_of, keep_close_date=True), policy)
-    cal = rate_calendar(rates, policy).select("date", F.col("daily_rate_dec").alias("rate"))
-    idle = F.coalesce(F.col("idle_hours") >= F.lit(float(policy.idle_hours)), F.lit(False))
-    days = hist.join(cal, "date", "left").select(
-        "user_id", "close_date", "balance", F.struct("date", idle.alias("idle"), "rate").alias("day")
-    )
-    segments = days.groupBy("user_id", "close_date").agg(
-        F.first("balance").alias("start"), F.array_sort(F.collect_list("day")).alias("days")
+    spans = close_spans(transactions, as_of).withColumn(
+        "idle_from", F.col("last_movement_at") + F.expr(f"INTERVAL {int(policy.idle_hours)} HOURS")
     )
     out_type = f"array<struct<date:date,balance:{money},payout:{money},balance_end:{money}>>"
-    init = F.struct(F.col("start").cast(money).alias("b"), F.array().cast(out_type).alias("rows"))
+    init = F.struct(F.col("balance").cast(money).alias("b"), F.array().cast(out_type).alias("rows"))
 
     def step(acc, d):
-        b = acc["b"]
-        eligible = (b > F.lit(policy.min_balance)) & d["idle"]
-        pay = F.when(eligible & d["rate"].isNotNull(), F.bround(b * d["rate"], policy.money_scale)).cast(money)
+        b, rate = acc["b"], F.get(F.col("rates.daily"), F.datediff(d, F.col("rates.first")))
+        idle = F.date_add(d, 1).cast("timestamp_ntz") >= F.col("idle_from")
+        pay = F.when((b > F.lit(policy.min_balance)) & idle, F.bround(b * rate, policy.money_scale)).cast(money)
         end = (b + F.coalesce(pay, F.lit(0).cast(money))).cast(money)
-        row = F.struct(d["date"].alias("date"), b.alias("balance"), pay.alias("payout"), end.alias("balance_end"))
+        row = F.struct(d.alias("date"), b.alias("balance"), pay.alias("payout"), end.alias("balance_end"))
         return F.struct(end.alias("b"), F.array_append(acc["rows"], row).alias("rows"))
 
-    run = segments.select("user_id", F.aggregate("days", init, step)["rows"].alias("rows"))
+    priced = spans.withColumn("rates", rate_array(rates, policy).scalar())
+    run = priced.select("user_id", F.aggregate(F.sequence("close_date", "until"), init, step)["rows"].alias("rows"))
     return run.select("user_id", F.inline("rows")).select("user_id", "date", "balance", "payout", "balance_end")
 
 
@@ -257,6 +256,39 @@ def month_end_balances(transactions: DataFrame, month_ends: list[dt.date]) -> Da
     return with_ends.select("user_id", F.explode("month_ends").alias("month_end"), "balance", "last_movement_at")
 
 
+def monthly_balance_rollforward(transactions: DataFrame, month_ends: list[dt.date]) -> DataFrame:
+    """Per wallet and month: opening balance, money in and out, what no movement explains, and closing balance.
+
+    Balances are those of :func:`month_end_balances`; a wallet's first month opens with the ``balance_before`` of
+    its first movement.  Money in and out are the rises and falls of deduplicated movements.  The first of
+    ``month_ends`` only serves to open the second month and gives no rows.
+
+    Output: user_id, month, opening_balance, money_in, money_out, unexplained, closing_balance.
+    """
+    before, total = min(month_ends).isoformat(), "decimal(28,2)"
+    moves = unique_movements(transactions).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    rise = (F.col("balance_after") - F.col("balance_before")).cast(total)
+    flows = moves.groupBy("user_id", F.last_day(F.to_date("event_time")).alias("month_end")).agg(
+        F.sum(F.when(rise > 0, rise)).alias("money_in"),
+        F.sum(F.when(rise < 0, -rise)).alias("money_out"),
+        earliest_row()["balance_before"].alias("first_balance"),
+    )
+    by_month = Window.partitionBy("user_id").orderBy("month_end")
+    months = month_end_balances(transactions, month_ends).select(
+        "user_id", "month_end", F.col("balance").alias("closing_balance"), F.lag("balance").over(by_month).alias("earlier"),
+        (F.row_number().over(by_month) == 1).alias("is_first"),
+    )
+    rows = months.where(F.col("month_end") > F.lit(before).cast("date")).join(flows, ["user_id", "month_end"], "left")
+    opening = F.when(F.col("is_first"), F.col("first_balance")).otherwise(F.col("earlier"))
+    money_in, money_out = (F.coalesce(c, F.lit(0)).cast(total) for c in ("money_in", "money_out"))
+    rows = rows.withColumns({"opening_balance": opening, "money_in": money_in, "money_out": money_out})
+    unexplained = F.col("closing_balance") - F.col("opening_balance") - F.col("money_in") + F.col("money_out")
+    return rows.select(
+        "user_id", F.trunc("month_end", "month").alias("month"), "opening_balance", "money_in", "money_out",
+        unexplained.cast(total).alias("unexplained"), "closing_balance",
+    )
+
+
 def dormant_wallets(transactions: DataFrame, as_of: dt.date | str, idle_days: int = 30) -> DataFrame:
     """Wallets holding money whose last active day is at least ``idle_days`` before ``as_of``.
 

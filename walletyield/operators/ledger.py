@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+POSTING = ["transaction_id", "user_id", "date", "transaction_type", "amount", "currency"]
+
 
 def current_ledger(ledger: DataFrame) -> DataFrame:
     """One row per ``transaction_id``: its latest posting (NULL ``created_at`` counts oldest)."""
@@ -67,6 +69,41 @@ def upsert_payouts(ledger: DataFrame, payouts: DataFrame, run_time: dt.datetime)
     )
 
 
+def new_postings(postings: DataFrame, payouts: DataFrame, run_date: dt.date) -> DataFrame:
+    """The rows that a run adds to a ledger of ``postings`` (with ``part_id``, see :func:`ledger_history`).
+
+    These are the ``payouts`` whose id was never posted or was last posted with another amount, dated ``run_date``.
+    """
+    last = postings.groupBy("transaction_id").agg(F.max(_posting_order()).alias("last"))
+    changed = payouts.join(last, "transaction_id", "left").where(~F.col("amount").eqNullSafe(F.col("last.amount")))
+    posted_at = F.lit(run_date.isoformat()).cast("date").cast("timestamp_ntz")
+    return changed.select(*POSTING, posted_at.alias("created_at"))
+
+
+def ledger_history(postings: DataFrame) -> DataFrame:
+    """Every version of each payout id with the date of the run that posted it.
+
+    ``postings`` has the ledger's columns and ``part_id``, which grows from run to run.  Exact copies count once.  An
+    id's versions are in the order of ``part_id``, then ``created_at`` (NULL oldest), then amount and the other fields.
+
+    Output: transaction_id, version (from 1), user_id, date, transaction_type, amount, currency, run_date (NULL where
+    ``created_at`` is), amount_change against the version before, is_current (the last version).
+    """
+    order = Window.partitionBy("transaction_id").orderBy(_posting_order())
+    return postings.select(*POSTING, "created_at", "part_id").distinct().select(
+        "transaction_id",
+        F.row_number().over(order).alias("version"),
+        *POSTING[1:],
+        F.to_date("created_at").alias("run_date"),
+        (F.col("amount") - F.lag("amount").over(order)).cast("decimal(19,2)").alias("amount_change"),
+        F.lead("transaction_id").over(order).isNull().alias("is_current"),
+    )
+
+
+def _posting_order() -> F.Column:
+    return F.struct("part_id", "created_at", "amount", "user_id", "date", "transaction_type", "currency")
+
+
 def interest_reconciliation(
     ledger: DataFrame, payouts: DataFrame, start: dt.date | str, end: dt.date | str
 ) -> DataFrame:

@@ -72,6 +72,19 @@ def rate_calendar(rates: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) ->
     )
 
 
+def rate_array(rates: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
+    """One row with a struct ``rates``: the ``first`` date with a rate and the ``daily`` decimal rates from it on.
+
+    A day without a rate is null.  The array has one entry per calendar day between the first and last rate.
+    """
+    known = rate_calendar(rates, policy).agg(
+        F.min("date").alias("first"), F.max("date").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("date", "daily_rate_dec"))).alias("known"),
+    )
+    daily = F.transform(F.sequence("first", "last"), lambda day: F.try_element_at("known", day))
+    return known.select(F.struct("first", daily.alias("daily")).alias("rates"))
+
+
 def rate_changes(rates: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
     """Days whose annual rate differs from the previous date that has a rate.
 

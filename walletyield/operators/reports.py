@@ -113,54 +113,51 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_month").select("cohort_month", "month_offset", "wallets", "cohort_size")
 
 
-def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
-    """Exact median of ``value`` per ``key`` without gathering a group in one buffer.
+def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of the decimal ``value`` per ``key`` without gathering a group in one task.
 
-    A mergeable quantile sketch brackets the middle ranks: with rank error at
-    most ``n / accuracy``, the values at quantiles ``0.5 -/+ 5 / accuracy`` lie
-    below and above the two middle values.  The count of values under the
-    bracket is a partial aggregate, and only values inside the bracket (about
-    a thousandth of a group) are ranked by a window to find the middle ranks.
-    The median is the mean of the values at ranks ``(n + 1) // 2`` and
-    ``n // 2 + 1``, in decimals where the values are.
+    Equal values are counted first.  A coarse scale, the value's sign, length and first three digits, then has at
+    most some thousand steps per key, and running counts over them tell which steps hold the middle ranks.  Only the
+    distinct values of those steps are ranked.  The median is the mean of the values at ranks ``(n + 1) // 2`` and
+    ``n // 2 + 1``.
 
     Output: key, n, median.
     """
-    margin = 5.0 / accuracy
-    v = values.select(F.col(key).alias("k"), F.col(value).alias("v")).where(F.col("v").isNotNull())
-    stats = v.groupBy("k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [0.5 - margin, 0.5 + margin], accuracy).alias("br"),
-    ).select("k", "n", F.col("br")[0].alias("lo"), F.col("br")[1].alias("hi"))
-    j = v.join(stats, "k")
-    below = j.groupBy("k").agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"))
-    cand = j.where(F.col("v").between(F.col("lo"), F.col("hi")))
-    w = Window.partitionBy("k").orderBy("v")
-    ranked = cand.join(below, "k").withColumn("r", F.row_number().over(w) + F.col("below"))
-    mid = ranked.where(
-        (F.col("r") == F.floor((F.col("n") + 1) / 2)) | (F.col("r") == F.floor(F.col("n") / 2) + 1)
-    )
-    return mid.groupBy("k", "n").agg(F.avg("v").alias("median")).withColumnRenamed("k", key)
+    digits = (F.abs("v") * 100).cast("decimal(38,0)").cast("string")
+    step = F.signum("v").cast("int") * (F.length(digits) * 1000 + F.left(digits, F.lit(3)).cast("int"))
+    counts = values.select(F.col(key).alias("k"), F.col(value).alias("v")).where(F.col("v").isNotNull())
+    counts = counts.groupBy("k", "v").agg(F.count(F.lit(1)).alias("times")).withColumn("step", step)
+    steps = counts.groupBy("k", "step").agg(F.sum("times").alias("times"))
+    whole_key, up_to = Window.partitionBy("k"), Window.partitionBy("k").orderBy("step")
+    steps = steps.select("k", "step", F.sum("times").over(whole_key).alias("n"), (F.sum("times").over(up_to) - F.col("times")).alias("below"), "times")
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = steps.where((F.col("below") < high) & (F.col("below") + F.col("times") >= low)).drop("times")
+    upper = F.col("below") + F.sum("times").over(Window.partitionBy("k", "step").orderBy("v"))
+    ranked = counts.join(middle, ["k", "step"]).withColumn("upper", upper).withColumn("lower", F.col("upper") - F.col("times"))
+    holds = [((F.col("lower") < rank) & (F.col("upper") >= rank)).cast("int") for rank in (low, high)]
+    found = ranked.withColumn("share", holds[0] + holds[1]).where(F.col("share") > 0)
+    return found.groupBy("k", "n").agg((F.sum(F.col("v") * F.col("share")) / 2).alias("median")).withColumnRenamed("k", key)
 
 
 def large_movement_alerts(transactions: DataFrame, factor: float = 10.0, min_movements: int = 5) -> DataFrame:
     """Movements larger than ``factor`` times their wallet's median amount.
 
-    The median is exact (mean of the two middle values for an even count),
-    computed by :func:`exact_median` so that a hot wallet is never gathered
-    in one task; wallets with fewer than ``min_movements`` movements are
-    skipped.  Amounts are compared in decimals: one of exactly ``factor``
-    times the median is no alert.
+    The median is exact (mean of the two middle values for an even count);
+    wallets with fewer than ``min_movements`` movements are skipped.  Medians
+    are compared with each wallet's distinct amounts, and the movements join
+    the amounts found by wallet and amount, so that those of a hot wallet
+    spread over tasks.  Amounts are compared in decimals: one of exactly
+    ``factor`` times the median is no alert.
 
     Output: user_id, transaction_id, transaction_date, amount, median_amount.
     """
     m = unique_movements(transactions).where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-    med = exact_median(m, "user_id", "amount").where(F.col("n") >= min_movements).select(
-        "user_id", F.col("median").alias("median_amount")
+    medians = exact_median(m, "user_id", "amount").where(F.col("n") >= min_movements)
+    large = m.select("user_id", "amount").distinct().join(medians, "user_id").where(
+        F.col("amount") > F.lit(Decimal(str(factor))) * F.col("median")
     )
-    j = m.join(med, "user_id")
-    return j.where(F.col("amount") > F.lit(Decimal(str(factor))) * F.col("median_amount")).select(
-        "user_id", "transaction_id", "transaction_date", "amount", F.col("median_amount").cast("double")
+    return m.join(large, ["user_id", "amount"]).select(
+        "user_id", "transaction_id", "transaction_date", "amount", F.col("median").cast("double").alias("median_amount")
     )
 
 

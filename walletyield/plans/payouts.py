@@ -17,12 +17,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from walletyield.operators.history import daily_balance_history, idle_24h_eligibility, interest_payouts
-from walletyield.operators.ledger import upsert_payouts
+from walletyield.operators.ledger import new_postings, upsert_payouts
 from walletyield.plans.ingest import bronze_ingest, read_bronze
 from walletyield.plans.publish import read_landed_rates
 from walletyield.policy import DEFAULT_POLICY, InterestPolicy
 from walletyield.sinks.parquet import overwrite_parquet, stage
-from walletyield.sinks.parts import read_version, write_version
+from walletyield.sinks.parts import read_parts, read_version, write_part, write_version
 
 
 def upsert_ledger(
@@ -36,6 +36,17 @@ def upsert_ledger(
     return write_version(spark, upsert_payouts(read_version(spark, ledger_path), payouts, run_time), ledger_path)
 
 
+def post_payouts(spark: SparkSession, postings_path: str, payouts: DataFrame, run_date: dt.date) -> DataFrame:
+    """Add what ``payouts`` change to the postings at ``postings_path``; returns the postings of all runs.
+
+    Earlier postings are never rewritten.  A run stores its own as the part numbered by its date, so repeating it, also
+    after a stop, replaces that part by the same rows.  Store the postings before the first run as part 0.
+    """
+    part = int(run_date.strftime("%Y%m%d"))
+    write_part(new_postings(read_parts(spark, postings_path, part - 1), payouts, run_date), postings_path, part)
+    return read_parts(spark, postings_path)
+
+
 def documented_payout_run(
     spark: SparkSession,
     landing_dir: str,
