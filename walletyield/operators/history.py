@@ -139,23 +139,24 @@ def compounded_balance(
     Output: user_id, date, balance, payout, balance_end.
     """
     money = f"decimal(18,{policy.money_scale})"
-    spans = close_spans(transactions, as_of).withColumn(
-        "idle_from", F.col("last_movement_at") + F.expr(f"INTERVAL {int(policy.idle_hours)} HOURS")
-    )
+    idle_at = F.col("last_movement_at") + F.expr(f"INTERVAL {int(policy.idle_hours)} HOURS")
+    first_idle_day = F.to_date(idle_at - F.expr("INTERVAL 1 SECOND"))  # a day counts when it is idle by its end
+    spans = close_spans(transactions, as_of).withColumn("idle_from", first_idle_day)
     out_type = f"array<struct<date:date,balance:{money},payout:{money},balance_end:{money}>>"
     init = F.struct(F.col("balance").cast(money).alias("b"), F.array().cast(out_type).alias("rows"))
 
     def step(acc, d):
         b, rate = acc["b"], F.get(F.col("rates.daily"), F.datediff(d, F.col("rates.first")))
-        idle = F.date_add(d, 1).cast("timestamp_ntz") >= F.col("idle_from")
-        pay = F.when((b > F.lit(policy.min_balance)) & idle, F.bround(b * rate, policy.money_scale)).cast(money)
+        eligible = (b > F.lit(policy.min_balance)) & (d >= F.col("idle_from"))
+        pay = F.when(eligible, F.bround(b * rate, policy.money_scale)).cast(money)
         end = (b + F.coalesce(pay, F.lit(0).cast(money))).cast(money)
         row = F.struct(d.alias("date"), b.alias("balance"), pay.alias("payout"), end.alias("balance_end"))
         return F.struct(end.alias("b"), F.array_append(acc["rows"], row).alias("rows"))
 
     priced = spans.withColumn("rates", rate_array(rates, policy).scalar())
     run = priced.select("user_id", F.aggregate(F.sequence("close_date", "until"), init, step)["rows"].alias("rows"))
-    return run.select("user_id", F.inline("rows")).select("user_id", "date", "balance", "payout", "balance_end")
+    # The outer form adds no filter for empty arrays, which would run the recurrence again; there are none.
+    return run.select("user_id", F.inline_outer("rows")).select("user_id", "date", "balance", "payout", "balance_end")
 
 
 def idle_streaks(eligibility: DataFrame) -> DataFrame:
