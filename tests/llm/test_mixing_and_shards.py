@@ -1,6 +1,7 @@
 from collections import defaultdict
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,15 +9,22 @@ from tests.llm.conftest import clashing
 from walletyield.llm import mixing, sharding
 
 
-def test_frame_keeps_every_source_within_a_block():
-    weights = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05, None: 1e-9}
-    slots = mixing.frame_slots(weights)
-    assert sorted(x for own in slots.values() for x in own) == list(range(mixing.FRAME_SLOTS))
-    for source, own in slots.items():
-        share = len(own) / mixing.FRAME_SLOTS
-        assert len(own) == pytest.approx(weights[source] * mixing.FRAME_SLOTS, abs=len(weights))
-        for now in range(mixing.FRAME_SLOTS + 1):
-            assert abs(sum(x < now for x in own) - share * now) < 1
+@pytest.mark.parametrize("weights", [
+    [0.5, 0.3, 0.15, 0.05, 1e-9],
+    [100.0] + [1.0] * 200,
+    [k**-0.7 for k in range(1, 3000)],
+])
+def test_no_source_is_ever_a_block_off(weights):
+    total, length = sum(weights), 20_000
+    sources, blocks, slots = mixing.block_slots([int(length * w / total) + 2 for w in weights], weights)
+    assert len(set(slots.tolist())) == len(slots)
+    for k, weight in enumerate(weights):
+        own = slots[(sources == k) & (slots < length)]
+        assert blocks[sources == k].tolist() == list(range(int(length * weight / total) + 2))
+        due = own * weight / total  # of this source before each of its blocks
+        done = np.arange(len(own))
+        assert np.all(np.abs(done - due) < 1 + 1e-6) and np.all(np.abs(done + 1 - due - weight / total) < 1 + 1e-6)
+        assert abs(len(own) - length * weight / total) < 1 + 1e-6
 
 
 def test_mix_holds_weights_and_every_document(spark):

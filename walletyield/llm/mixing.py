@@ -6,46 +6,57 @@ runs in slots of one block, and each slot goes to the released block with the
 earliest deadline.  At any time every source is then less than one block away
 from its share, which random or round-robin orders don't give.
 
-Weights are rounded to whole slots of a frame, after which all sources are
-even again.  So one frame is planned and every later one repeats it, and a
-document's place follows from its number within its source.  When a source
-runs out, its later slots stay empty and the others keep their proportions.
+Every block's slot is planned from its source's exact weight, so nothing is
+rounded that could add up.  The plan has one entry for each block, not for each
+document.  When a source runs out, its later slots stay empty and the others
+keep their proportions.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
+from array import array
+from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
 from math import ceil, floor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_DOCUMENTS = 64
-FRAME_SLOTS = 1000
 #: Sources with a weight of their own; the documents of all further ones are mixed as one source.
 NAMED_SOURCES = 200
 #: Weights are document counts to this power: between equal shares (0) and the corpus as it is (1).
 TEMPERATURE = 0.7
 #: Parts of a source, in each of which documents are numbered apart.
 PARTS = 4096
+#: Times this close to a whole slot are that slot: larger than errors of floating point.
+TINY = 1e-6
 
 
-def frame_slots(weights: dict[str | None, float]) -> dict[str | None, list[int]]:
-    """For each source, the slots of a frame that its blocks get, in order; each source gets one at least."""
-    total, left = sum(weights.values()), FRAME_SLOTS - len(weights)
-    exact = {s: w * left / total for s, w in weights.items()}
-    counts = {s: 1 + floor(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (floor(exact[s]) - exact[s], str(s)))[: FRAME_SLOTS - sum(counts.values())]:
-        counts[s] += 1
-    slots: dict[str | None, list[int]] = {s: [] for s in weights}
-    for now in range(FRAME_SLOTS):
-        due = []
-        for s, n in counts.items():
-            done, period = len(slots[s]), Fraction(FRAME_SLOTS, n)
-            if done < n and floor(done * period) <= now:
-                due.append((ceil((done + 1) * period), str(s), s))
-        slots[min(due)[2]].append(now)
-    return slots
+def block_slots(blocks: Sequence[int], weights: Sequence[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(source, block, slot) of every block, by slot; source k has ``blocks[k]`` blocks and the weight ``weights[k]``."""
+    total = sum(weights)
+    periods, done = [total / w for w in weights], [0] * len(blocks)
+    waiting, released = [(0, s) for s, n in enumerate(blocks) if n], []
+    heapify(waiting)
+    sources, numbers, slots, now = array("q"), array("q"), array("q"), 0
+    while waiting or released:
+        if not released:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            s = heappop(waiting)[1]
+            heappush(released, (ceil((done[s] + 1) * periods[s] - TINY), s))
+        s = heappop(released)[1]
+        sources.append(s)
+        numbers.append(done[s])
+        slots.append(now)
+        done[s] += 1
+        if done[s] < blocks[s]:
+            heappush(waiting, (floor(done[s] * periods[s] + TINY), s))
+        now += 1
+    return tuple(np.array(column, "int64") for column in (sources, numbers, slots))
 
 
 def tempered_weights(docs: DataFrame) -> dict[str | None, float]:
@@ -66,19 +77,21 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     A column named ``mix_position`` in ``docs`` is replaced.
     """
     weights = {None: min(weights.values(), default=1.0)} | weights
-    frame = frame_slots(weights)
-    slots = F.get(F.array(*[F.array(*map(F.lit, taken)) for taken in frame.values()]), F.col("_source"))
     columns = [c for c in docs.columns if c != "mix_position"]
     number = F.lit(list(weights).index(None))
     for k, name in enumerate(weights):
         number = F.when(F.col("source") == name, k).otherwise(number) if name is not None else number
     order = F.xxhash64("doc_id")
-    rows = docs.select(F.struct(*columns).alias("row"), number.alias("_source"), order.alias("_order"), F.pmod(order, F.lit(PARTS)).alias("_part"))
+    rows = docs.select(F.struct(*columns).alias("row"), number.cast("long").alias("_source"), order.alias("_order"), F.pmod(order, F.lit(PARTS)).alias("_part"))
     parts = rows.groupBy("_source", "_part").count()
     earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("_source", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
     inside = F.row_number().over(Window.partitionBy("_source", "_part").orderBy("_order")) - 1
-    placed = rows.withColumn("_place", inside).join(starts, ["_source", "_part"]).withColumn("_place", F.col("_start") + F.col("_place"))
-    block, per_frame = F.floor(F.col("_place") / BLOCK_DOCUMENTS), F.size(slots)
-    slot = F.floor(block / per_frame) * FRAME_SLOTS + F.get(slots, F.pmod(block, per_frame).cast("int"))
-    return placed.select("row.*", (slot * BLOCK_DOCUMENTS + F.pmod("_place", F.lit(BLOCK_DOCUMENTS))).alias("mix_position"))
+    place = F.col("_start") + F.col("_inside")
+    placed = rows.withColumn("_inside", inside).join(starts, ["_source", "_part"]).select(
+        "row", "_source", F.floor(place / BLOCK_DOCUMENTS).alias("_block"), F.pmod(place, F.lit(BLOCK_DOCUMENTS)).alias("_offset")
+    )
+    sizes = dict(rows.groupBy("_source").count().collect())
+    planned = block_slots([ceil(sizes.get(k, 0) / BLOCK_DOCUMENTS) for k in range(len(weights))], list(weights.values()))
+    slots = docs.sparkSession.createDataFrame(pa.table(dict(zip(("_source", "_block", "_slot"), planned))))
+    return placed.join(slots, ["_source", "_block"]).select("row.*", (F.col("_slot") * BLOCK_DOCUMENTS + F.col("_offset")).alias("mix_position"))
