@@ -31,7 +31,8 @@ def test_mix_holds_weights_and_every_document(spark):
     sizes = {"big": 6000, "mid": 3000, "small": 1000, None: 50}
     rows = [(k, s) for s, n in sizes.items() for k in range(n)]
     docs = clashing(spark.createDataFrame(rows, "doc_id long, source string"), "_order", "mix_position")
-    mixed = mixing.mix_sources(docs, {"big": 6, "mid": 3, "small": 1, None: 0.05})
+    weights = spark.createDataFrame([("big", 6.0), ("mid", 3.0), ("small", 1.0), (None, 0.05)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights)
     got = [r.source for r in mixed.orderBy("mix_position").collect()]
     assert defaultdict(int, sizes) == {s: got.count(s) for s in sizes}
     assert mixed.select("mix_position").distinct().count() == len(rows)
@@ -39,6 +40,21 @@ def test_mix_holds_weights_and_every_document(spark):
         assert abs(got[:end].count("mid") - end * 3 / 10.05) < 3 * mixing.BLOCK_DOCUMENTS
 
 
+def test_every_source_has_its_own_weight(spark):
+    """A thousand small sources beside a large one: each comes at its own pace, the last ones too."""
+    docs = spark.range(128 * 1000 + 40_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 128_000, F.concat(F.lit("s"), F.col("id") % 1000)).otherwise("large").alias("source")
+    )
+    mixed = mixing.mix_sources(docs, docs.groupBy("source").count().withColumnRenamed("count", "weight"))
+    slot = F.floor(F.col("mix_position") / mixing.BLOCK_DOCUMENTS)
+    got = mixed.groupBy("source").agg(F.collect_set(slot).alias("slots")).collect()
+    assert len(got) == 1001
+    for r in got:
+        period = (168_000 / 128) if r.source != "large" else 168_000 / 40_000
+        assert len(r.slots) == (2 if r.source != "large" else 625)
+        assert all(k * period - 1 < slot < (k + 1) * period + 1 for k, slot in enumerate(sorted(r.slots)))
+
+
 def test_mixing_odd_rows(spark, documents, no_documents):
     mixed = mixing.mix_sources(documents, mixing.tempered_weights(documents))
     assert sorted(map(str, mixed.drop("mix_position").collect())) == sorted(map(str, documents.collect()))

@@ -21,12 +21,10 @@ from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_DOCUMENTS = 64
-#: Sources with a weight of their own; the documents of all further ones are mixed as one source.
-NAMED_SOURCES = 200
 #: Weights are document counts to this power: between equal shares (0) and the corpus as it is (1).
 TEMPERATURE = 0.7
 #: Parts of a source, in each of which documents are numbered apart.
@@ -59,30 +57,39 @@ def block_slots(blocks: Sequence[int], weights: Sequence[float]) -> tuple[np.nda
     return tuple(np.array(column, "int64") for column in (sources, numbers, slots))
 
 
-def tempered_weights(docs: DataFrame) -> dict[str | None, float]:
-    """Document counts to the power ``TEMPERATURE`` for the largest sources; None stands for all others together."""
-    counts = docs.where("source is not null").groupBy("source").count()
-    rows = counts.orderBy(F.desc("count"), "source").limit(NAMED_SOURCES).collect()
-    named = {r["source"]: float(r["count"]) ** TEMPERATURE for r in rows}
-    others = docs.where(F.col("source").isNull() | ~F.col("source").isin(list(named))).count()
-    return named | ({None: float(others) ** TEMPERATURE} if others else {})
+def tempered_weights(docs: DataFrame) -> DataFrame:
+    """(source, weight) for each source, null included: its number of documents to the power ``TEMPERATURE``."""
+    return docs.groupBy("source").agg((F.count("*") ** TEMPERATURE).alias("weight"))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
+def _source_key() -> Column:
+    """Text that differs between all sources and is not null for the null source."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source")
+
+
+def _planned_blocks(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """(_source, _block, _slot) for each block of ``rows`` (_source); names and numbers of blocks pass the Spark driver."""
+    given = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
+    sizes = rows.groupBy("_source").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    least = F.coalesce(given.select(F.min("weight").alias("least")).scalar(), F.lit(1.0))
+    found = sizes.join(given, "_source", "left").select("_source", "blocks", F.coalesce("weight", least).alias("weight"))
+    table = found.toArrow().sort_by("_source")
+    sources, blocks, slots = block_slots(table["blocks"].to_pylist(), table["weight"].to_pylist())
+    planned = pa.table({"_source": table["_source"].take(pa.array(sources)), "_block": blocks, "_slot": slots})
+    return rows.sparkSession.createDataFrame(planned)
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """``docs`` with ``mix_position``: sorted by it, every stretch holds the sources at their weights.
 
-    ``weights`` maps sources to relative weights above 0; its key None covers null and unnamed sources and gets the
-    smallest weight where it is missing.  Positions are distinct and ascend without being gapless.  Every document is
+    ``weights`` (source, weight) has relative weights above 0; a source that it lacks gets the smallest of them.  The
+    null source is one like any other.  Positions are distinct and ascend without being gapless.  Every document is
     placed once, repeated rows included; within a source the order is by hash of doc_id.  An empty table stays empty.
     A column named ``mix_position`` in ``docs`` is replaced.
     """
-    weights = {None: min(weights.values(), default=1.0)} | weights
     columns = [c for c in docs.columns if c != "mix_position"]
-    number = F.lit(list(weights).index(None))
-    for k, name in enumerate(weights):
-        number = F.when(F.col("source") == name, k).otherwise(number) if name is not None else number
     order = F.xxhash64("doc_id")
-    rows = docs.select(F.struct(*columns).alias("row"), number.cast("long").alias("_source"), order.alias("_order"), F.pmod(order, F.lit(PARTS)).alias("_part"))
+    rows = docs.select(F.struct(*columns).alias("row"), _source_key(), order.alias("_order"), F.pmod(order, F.lit(PARTS)).alias("_part"))
     parts = rows.groupBy("_source", "_part").count()
     earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("_source", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
@@ -91,7 +98,4 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float]) -> DataFrame:
     placed = rows.withColumn("_inside", inside).join(starts, ["_source", "_part"]).select(
         "row", "_source", F.floor(place / BLOCK_DOCUMENTS).alias("_block"), F.pmod(place, F.lit(BLOCK_DOCUMENTS)).alias("_offset")
     )
-    sizes = dict(rows.groupBy("_source").count().collect())
-    planned = block_slots([ceil(sizes.get(k, 0) / BLOCK_DOCUMENTS) for k in range(len(weights))], list(weights.values()))
-    slots = docs.sparkSession.createDataFrame(pa.table(dict(zip(("_source", "_block", "_slot"), planned))))
-    return placed.join(slots, ["_source", "_block"]).select("row.*", (F.col("_slot") * BLOCK_DOCUMENTS + F.col("_offset")).alias("mix_position"))
+    return placed.join(_planned_blocks(rows, weights), ["_source", "_block"]).select("row.*", (F.col("_slot") * BLOCK_DOCUMENTS + F.col("_offset")).alias("mix_position"))
