@@ -2,7 +2,9 @@
 
 ``STAGES`` lists (name, function); a function takes the session, the documents
 left by its predecessor and the folder of tables, and returns the documents
-that go on, with the same columns.  The last one returns their tokens.
+that go on, with the same columns.  Mixing adds ``mix_position``: stored files
+are read back in any order, so the order of documents is kept as a column.
+The last stage returns their tokens, sorted by it.
 """
 
 from __future__ import annotations
@@ -32,17 +34,16 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, in an order that keeps sources at their weights from one file to the next."""
-    mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs))
-    return mixed.orderBy("mix_position").select(*docs.columns)
+    """All documents with their ``mix_position``, in whose order sources keep their weights."""
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs))
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, and whether they decode to the document's text."""
+    """Each document's place in the mix and SentencePiece ids, and whether they decode to the document's text."""
     model = pieces.load_model(jobs.tokenizer_path())
-    coded = docs.select("doc_id", "source", "text", pieces.piece_ids(F.col("text"), model).alias("ids"))
+    coded = docs.orderBy("mix_position").select("mix_position", "doc_id", "source", "text", pieces.piece_ids(F.col("text"), model).alias("ids"))
     same = pieces.piece_text(F.col("ids"), model) == F.translate(F.coalesce("text", F.lit("")), pieces.MARK, " ")
-    return coded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    return coded.select("mix_position", "doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
