@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import clashing, prose
-from walletyield.llm import url_filter, warc
+from walletyield.llm import jobs, url_filter, warc
 
 URLS = {
     "https://A.org/x": ("a.org", "/x", "org/", "allow"),
@@ -44,6 +44,22 @@ def test_reputation_needs_evidence_and_borrows_it(spark):
     assert 0 < got["b.worse.de"].host_rate < got["one.net"].host_rate
 
 
+def test_pages_are_judged_by_all_visible_text(spark):
+    """Made-up pages: scripts without blanks between words, and text outside of closed paragraphs."""
+    text = prose(5, 90)
+    good = [
+        f"<p>{text}</p>", f"<div>{text}</div>", f"<P>{text}</P>", f"<p>{text}", f"<body>{text}", f"<p>{'文' * 300}</p>", f"<p>{'ภาษาไทย' * 50}</p>",
+        f"<p>{'&#20013;' * 300}</p>", f"<nav>menu</nav><script>1</script><div>{text}</div><style>a</style>",
+    ]
+    bad = [
+        "", "<p>short</p>", f"<script>{text}</script>", f"<STYLE>{text}</STYLE >", f"<nav><a href='/'>{text}</a></nav>", f"<!-- <p>{text}</p> -->",
+        f"<script>{text}", f"<a title='{text}'>x</a>", "<p>" + "&nbsp;" * 300, "<p>" + "1 2 " * 300,
+    ]
+    rows = spark.createDataFrame([(str(k), html) for k, html in enumerate(good + bad)], "url string, html string")
+    got = {int(r.url): r.good for r in jobs.page_outcomes(rows).collect()}
+    assert [got[k] for k in range(len(got))] == [True] * len(good) + [False] * len(bad)
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(k, f"http://a.org/{k}\n x", f"<p>{prose(k % 30, 80)}</p>") for k in range(60)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletyield.llm import exact_dedup, licenses, mixing, pieces, quality, secrets, sharding, simhash, url_filter, warc
@@ -12,6 +12,8 @@ from walletyield.sources.tables import read_table
 
 SHARDS = 40
 DOCUMENT_OVERHEAD = 16
+#: Letters of a page with enough text: about fifty English words.
+LEAST_LETTERS = 250
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
@@ -43,11 +45,23 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.filter_urls(pages, page_outcomes(pages))
 
 
+def visible_text(html: Column) -> Column:
+    """The text of a page outside tags, comments, scripts, styles and navigation; a character reference is one character."""
+    text = F.regexp_replace(html, r"(?s)<!--.*?(?:-->|\z)", " ")
+    text = F.regexp_replace(text, r"(?is)<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\z)", " ")
+    text = F.regexp_replace(text, r"(?is)<nav\b.*?</nav\s*>", " ")
+    text = F.regexp_replace(text, r"</?[a-zA-Z!?][^>]*>", " ")
+    text = F.regexp_replace(text, r"&(?:nbsp|amp|lt|gt|quot|apos|copy|[mn]dash|hellip|[lr][sda]quo|#\d\d|#1\d\d|#8\d{3});", " ")
+    return F.regexp_replace(text, r"&(?:[a-zA-Z]{2,8}|#\d+|#[xX][0-9a-fA-F]+);", "x")
+
+
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """(url, good) for ``pages`` (url, html): good when paragraphs hold fifty words of text or more."""
-    texts = F.regexp_extract_all("html", F.lit(r"(?s)<p\b[^>]*>(.*?)</p>"), 1)
-    words = F.size(F.regexp_extract_all(F.regexp_replace(F.array_join(texts, " "), "<[^>]*>", " "), F.lit(r"\S+"), 0))
-    return pages.select("url", (words >= 50).alias("good"))
+    """(url, good) for ``pages`` (url, html): good when the visible text has ``LEAST_LETTERS`` letters or more.
+
+    Letters and their marks are counted, as not all scripts put blanks between words.
+    """
+    letters = F.length(F.regexp_replace(visible_text(F.col("html")), r"[^\p{L}\p{M}]+", ""))
+    return pages.select("url", (letters >= LEAST_LETTERS).alias("good"))
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
