@@ -7,13 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletyield.llm import exact_dedup, licenses, mixing, pieces, quality, secrets, sharding, simhash, url_filter, warc
+from walletyield.llm import (
+    exact_dedup, fill_middle, licenses, minhash, mixing, pieces, quality, secrets, sharding, simhash, spelling, url_filter, warc,
+)
 from walletyield.sources.tables import read_table
 
 SHARDS = 40
 DOCUMENT_OVERHEAD = 16
 #: Letters of a page with enough text: about fifty English words.
 LEAST_LETTERS = 250
+#: One in so many words loses a letter, so that the vocabulary holds misspellings.
+WORDS_PER_SLIP = 97
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
@@ -113,3 +117,34 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )
+
+
+def slipped_words(docs: DataFrame) -> DataFrame:
+    """(word) for each run of letters in ``docs``, one in ``WORDS_PER_SLIP`` without one of its letters."""
+    words = docs.select("doc_id", F.explode(spelling.text_words(F.col("text"))).alias("word"))
+    draw = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("word")).cast("binary"))
+    place = F.pmod(draw, F.char_length("word")).cast("int")
+    slip = F.concat(F.left("word", place), F.substr("word", place + 2))
+    return words.select(F.when(draw % WORDS_PER_SLIP == 0, slip).otherwise(F.col("word")).alias("word"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents, some with letters left out, and the form that it is a variant of."""
+    words = slipped_words(read_table(spark, tables_dir, "documents"))
+    return spelling.group_variants(spark, spelling.word_counts(words))
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest document id of its group of similar word sets, which stays."""
+    found = minhash.near_duplicates(spark, read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
