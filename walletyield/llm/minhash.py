@@ -6,7 +6,7 @@ similarity of ``LEAST_PERCENT`` or more.
 1. Each distinct set gets two small collections of ``HALVES`` half keys, each
    made of ``HALF_HASHES`` minhashes.  Every half key of the first collection is
    combined with every one of the second: HALVES squared table keys cost only
-   2 * HALVES * HALF_HASHES minhashes.
+   2 * HALVES * HALF_HASHES minhashes.  Half keys that no other set has are left out.
 2. Sets that share a table key form a bucket.  Buckets of equal members count
    once; large ones are cut into cells, each pair of blocks being a cell.
 3. Within a cell, parity sketches rule out pairs: a bit holds whether an odd
@@ -155,14 +155,22 @@ def _proposals(cell: pa.Table) -> pa.Table:
     return pa.table({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])})
 
 
+def _shared_keys(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """(node, key): the table keys of each set made of half keys that it shares; others can't lead to another set."""
+    halves = sets.select("node", F.posexplode("halves").alias("place", "half"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("sets")).where("sets > 1").select("half")
+    first, second = (F.collect_list(F.when(side, F.col("half"))) for side in (F.col("place") < HALVES, F.col("place") >= HALVES))
+    held = halves.join(shared, "half").groupBy("node").agg(first.alias("first"), second.alias("second"))
+    keys = F.flatten(F.transform("first", lambda x: F.transform("second", lambda y: F.xxhash64(x, y))))
+    return stage(spark, held.select("node", F.explode(keys).alias("key")), "minhash-keys")
+
+
 def _cells(spark: SparkSession, sets: DataFrame) -> DataFrame:
     """(cell, node, n_shingles, sketch): the sets that share a table key, in cells of bounded size."""
-    first, second = F.slice("halves", 1, HALVES), F.slice("halves", HALVES + 1, HALVES)
-    keys = F.flatten(F.transform(first, lambda x: F.transform(second, lambda y: F.xxhash64(x, y))))
-    filed = sets.select("node", F.explode(keys).alias("key"))
+    filed = _shared_keys(spark, sets)
     buckets = filed.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("first"))
     buckets = buckets.where("members > 1").groupBy("members", "who", "first").agg(F.min("key").alias("key"))
-    buckets = stage(spark, buckets.select("key", F.ceil(F.col("members") * 2 / CELL_SETS).cast("int").alias("blocks")), "minhash-buckets")
+    buckets = buckets.select("key", F.ceil(F.col("members") * 2 / CELL_SETS).cast("int").alias("blocks"))
     buckets = buckets.withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1))
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = filed.join(buckets, "key").select("key", "node", own.alias("own"), other.alias("other"))
@@ -171,13 +179,16 @@ def _cells(spark: SparkSession, sets: DataFrame) -> DataFrame:
     return stage(spark, placed.select("cell", "node", "n_shingles", "sketch"), "minhash-cells")
 
 
-def _confirmed(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
-    pairs = stage(spark, pairs.distinct(), "minhash-pairs")
+def _full_sets(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, shingles) for each set in ``pairs`` (a, b)."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stage(spark, nodes.join(sets, "node").select("node", "text_key"), "minhash-wanted")
     found = texts.join(wanted, "text_key").groupBy("node").agg(F.first("text").alias("text"))
-    full = stage(spark, found.mapInArrow(_text_sets, "node long, shingles array<long>"), "minhash-sets")
+    return stage(spark, found.mapInArrow(_text_sets, "node long, shingles array<long>"), "minhash-sets")
+
+
+def _confirmed(spark: SparkSession, pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
     left, right = (full.select(F.col("node").alias(n), F.col("shingles").alias(f"set_{n}")) for n in ("a", "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     every = F.size("set_a") + F.size("set_b") - shared
@@ -206,12 +217,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = stage(spark, sets.select("set_key", "first_id", "one.*", F.monotonically_increasing_id().alias("node")), "minhash-nodes")
     cells, texts = _cells(spark, sets), texts.select("text_key", "text")
 
-    proposed = cells.groupBy("cell").applyInArrow(_proposals, "a long, b long")
-    links = _confirmed(spark, proposed, sets, texts)
+    pairs = stage(spark, cells.groupBy("cell").applyInArrow(_proposals, "a long, b long").distinct(), "minhash-pairs")
+    full = _full_sets(spark, pairs, sets, texts)  # every set that can have a link is in a first pair
+    links = _confirmed(spark, pairs, full)
     roots = stage(spark, connected_groups(spark, links), "minhash-groups")
     grouped = cells.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = grouped.groupBy("cell").applyInArrow(_proposals, "a long, b long")
-    links = links.union(_confirmed(spark, apart, sets, texts))
+    apart = grouped.groupBy("cell").applyInArrow(_proposals, "a long, b long").distinct()
+    links = links.union(_confirmed(spark, apart, full))
 
     roots = stage(spark, connected_groups(spark, links), "minhash-groups")
     linked = sets.join(roots, "node").select("set_key", "root", "first_id")
