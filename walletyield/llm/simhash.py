@@ -164,9 +164,11 @@ def connected_groups(spark: SparkSession, links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state
         both = directed(edges)
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        # Minima are stored before links join them, so that adaptive execution can split the links of a hot node.
+        least = stage(spark, both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "group-minima")
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("low"))
+        larger = stage(spark, larger, "group-links")
+        least = stage(spark, larger.groupBy("a").agg(F.min("b").alias("low")), "group-minima")
         joined = larger.join(least, "a")
         smaller = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(least.select("a", F.col("low").alias("b")))
         edges = stage(spark, smaller.where("a <> b").distinct(), "group-links")
@@ -185,9 +187,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     marked = stage(spark, texts.mapInArrow(_fingerprints, f"doc_id {doc_type}, bits long, text_sha256 string"), "fingerprints")
     prints = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     roots = connected_groups(spark, _links(spark, prints.select("bits")))
-    rooted = prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn("cluster", F.coalesce("root", "bits"))
-    linked = rooted.where("root is not null").groupBy("root").agg(F.min("first_id").alias("group_id"))
-    named = rooted.join(linked, "root", "left").select("bits", "cluster", F.coalesce("group_id", "first_id").alias("component_id"))
+    roots = stage(spark, roots.select(F.col("node").alias("bits"), F.col("root").alias("cluster")), "near-duplicate-groups")
+    linked = prints.join(roots, "bits")
+    groups = linked.groupBy("cluster").agg(F.min("first_id").alias("component_id"))
+    named = linked.select("bits", "cluster").join(groups, "cluster").select("bits", "cluster", "component_id")
+    alone = prints.join(roots, "bits", "left_anti").select("bits", F.col("bits").alias("cluster"), F.col("first_id").alias("component_id"))
+    named = named.union(alone)
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
     return marked.join(named, "bits").select("doc_id", digits.alias("fingerprint"), "component_id", "cluster", "text_sha256")
 
