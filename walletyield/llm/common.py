@@ -18,6 +18,27 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def running_totals(numbers: Column, block: int = 256) -> Column:
+    """For each element of an array of longs, the sum up to and including it.
+
+    Appending to an array copies it, so sums grow inside blocks of the array, and then over the blocks.
+    """
+
+    def totals(values: Column) -> Column:
+        return F.aggregate(values, F.array(F.lit(0).cast("long")), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+
+    def joined(inside: Column) -> Column:
+        before = totals(F.transform(inside, lambda t: F.element_at(t, -1)))
+        return F.flatten(F.zip_with(inside, F.slice(before, 1, F.size(inside)), lambda t, b: F.transform(F.slice(t, 2, block), lambda x: x + b)))
+
+    def summed(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(block))
+        inside = F.transform(starts, lambda start: totals(F.slice(values, start, block)))
+        return F.get(F.transform(F.array(inside), joined), 0)
+
+    return F.get(F.transform(F.array(numbers), summed), 0)  # one-element arrays: each step is computed once
+
+
 def with_group_totals(rows: DataFrame, keys: list[str], spread: Column, totals: dict[str, tuple[Column, Callable]]) -> DataFrame:
     """Add totals of each row's group, without bringing a large group into one task.
 

@@ -17,7 +17,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletyield.llm.common import ascii_lower
+from walletyield.llm.common import ascii_lower, running_totals
 
 #: kind: (pattern, group that is the secret, its least length). In order of rank where spans start together.
 RULES = {
@@ -114,18 +114,16 @@ def candidates(postings: DataFrame, queries: dict[str, list[list[set[str]]]]) ->
 
 def _spans(rank: int, kind: str, hits: Column, secrets: Column, gaps: Column, least: int) -> Column:
     """Spans of ``hits``, which stand between ``gaps`` in the text, whose secret has the ``least`` length."""
-    span = "array<struct<start:long,rank:int,kind:string,end:long>>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(span).alias("spans"))
-
-    def add(state: Column, step: Column) -> Column:
-        begin = state["at"] + F.char_length(step["gap"])
-        end = begin + F.char_length(step["hit"])
-        one = F.array(F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end")))
-        longer = F.when(F.char_length(step["secret"]) >= least, F.concat(state["spans"], one)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), longer.alias("spans"))
-
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), secrets.alias("secret"))
-    return F.when(F.size(hits) > 0, F.aggregate(steps, start, add, lambda s: s["spans"])).otherwise(F.array().cast(span))
+    sizes = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: (F.char_length(gap) + F.char_length(hit)).cast("long"))
+    steps = F.arrays_zip(running_totals(sizes).alias("end"), hits.alias("hit"), secrets.alias("secret"))
+    found = F.transform(
+        F.filter(steps, lambda s: F.char_length(s["secret"]) >= least),
+        lambda s: F.struct(
+            (s["end"] - F.char_length(s["hit"])).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end")
+        ),
+    )
+    none = F.array().cast("array<struct<start:long,rank:int,kind:string,end:long>>")
+    return F.when(F.size(hits) > 0, found).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: dict[str, tuple[str, int, int]] = RULES) -> DataFrame:
