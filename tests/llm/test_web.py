@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import time
 from collections import defaultdict
 
 import pytest
@@ -60,6 +61,16 @@ def test_pages_are_judged_by_all_visible_text(spark):
     assert [got[k] for k in range(len(got))] == [True] * len(good) + [False] * len(bad)
 
 
+def test_long_pages_of_unclosed_tags_are_read_in_linear_time(spark):
+    tags = ["<a ", "<nav>", "<nav x", "</nav", "<!-- ", "<script>", "<nav><b>"]
+    pages = [(t, "word " + t * (1_000_000 // len(t))) for t in tags] + [("two", "<nav>a</nav>b<nav>c<nav><p>d</p></NAV >e")]
+    begin = time.monotonic()
+    found = spark.createDataFrame(pages, "url string, html string").select("url", jobs.visible_text(F.col("html")).alias("text")).collect()
+    assert time.monotonic() - begin < 60
+    assert all("word" in r.text for r in found if r.url != "two")
+    assert [r.text.split() for r in found if r.url == "two"] == [["b", "c", "e"]]
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(k, f"http://a.org/{k}\n x", f"<p>{prose(k % 30, 80)}</p>") for k in range(60)]

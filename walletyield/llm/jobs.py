@@ -53,8 +53,8 @@ def visible_text(html: Column) -> Column:
     """The text of a page outside tags, comments, scripts, styles and navigation; a character reference is one character."""
     text = F.regexp_replace(html, r"(?s)<!--.*?(?:-->|\z)", " ")
     text = F.regexp_replace(text, r"(?is)<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\z)", " ")
-    text = F.regexp_replace(text, r"(?is)<nav\b.*?</nav\s*>", " ")
-    text = F.regexp_replace(text, r"</?[a-zA-Z!?][^>]*>", " ")
+    text = F.regexp_replace(text, r"(?i)<nav\b[^<]*+(?:<(?!/?nav\b)[^<]*+)*+</nav\s*>", " ")  # up to the next nav, not to the end
+    text = F.regexp_replace(text, r"</?[a-zA-Z!?][^<>]*>", " ")
     text = F.regexp_replace(text, r"&(?:nbsp|amp|lt|gt|quot|apos|copy|[mn]dash|hellip|[lr][sda]quo|#\d\d|#1\d\d|#8\d{3});", " ")
     return F.regexp_replace(text, r"&(?:[a-zA-Z]{2,8}|#\d+|#[xX][0-9a-fA-F]+);", "x")
 
