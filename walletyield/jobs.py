@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletyield.operators import approx, closes, history, interest, landings, ledger, movements, rates, reports
+from walletyield.operators import approx, closes, history, interest, landings, ledger, movements, rates, reports, transfers
 from walletyield.plans.payouts import post_payouts
 from walletyield.plans.quarantine import quarantine_movements
 from walletyield.policy import DEFAULT_POLICY
@@ -94,6 +94,7 @@ BALANCE_INSTANT = dt.datetime(2024, 3, 31, 23, 59, 59)
 MONTH_ENDS = history.month_ends_between(dt.date(2024, 1, 1), dt.date(2024, 6, 30))
 LEDGER_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
 FIRST_RUN, RUN_DATE = dt.date(2024, 1, 2), dt.date(2024, 7, 10)
+FLOAT_WALLET = "user_0000000001"
 THRESHOLDS = [0, 50, 100, 200, 500, 1000]
 
 
@@ -117,6 +118,13 @@ def interest_payouts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     )
 
 
+def interest_with_last_known_rate(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Payouts owed for eligible idle days without a rate of their own, at the last rate before them."""
+    return history.interest_with_last_known_rate(
+        idle_24h_eligibility(spark, tables_dir, as_of), _rates(spark, tables_dir), as_of, DEFAULT_POLICY
+    )
+
+
 def compounded_balance(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Idle interest where credited payouts earn interest until the next movement."""
     return history.compounded_balance(_tx(spark, tables_dir), _rates(spark, tables_dir), as_of, DEFAULT_POLICY)
@@ -211,6 +219,19 @@ def dormant_wallets(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     return history.dormant_wallets(_tx(spark, tables_dir), as_of, 30)
 
 
+# --- transfers between wallets -----------------------------------------------------------------
+
+
+def transfer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers that left one wallet and reached another, and those without a counterpart."""
+    return transfers.match_transfers(spark, transfers.wallet_transfers(_tx(spark, tables_dir)))
+
+
+def traced_funds(spark: SparkSession, tables_dir: str, start=FLOAT_WALLET) -> DataFrame:
+    """Every wallet that money of the wallet ``start`` may have reached over matched transfers."""
+    return transfers.trace_funds(spark, transfer_pairs(spark, tables_dir), start)
+
+
 # --- movements and data quality ----------------------------------------------------------------
 
 
@@ -290,6 +311,11 @@ def daily_flow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_flow_summary(_tx(spark, tables_dir))
 
 
+def daily_flow_anomalies(spark: SparkSession, tables_dir: str, last_date=AS_OF) -> DataFrame:
+    """Each day's money flow against the usual for its weekday."""
+    return reports.daily_flow_anomalies(daily_flow_summary(spark, tables_dir), last_date)
+
+
 def wallet_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per wallet."""
     return reports.wallet_activity_summary(_tx(spark, tables_dir))

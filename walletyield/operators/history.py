@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from walletyield.operators.closes import daily_closing_balances, earliest_row, latest_row, with_event_fields
 from walletyield.operators.movements import unique_movements
-from walletyield.operators.rates import rate_array, rate_calendar
+from walletyield.operators.rates import last_known_rates, rate_array, rate_calendar
 from walletyield.policy import DEFAULT_POLICY, InterestPolicy
 
 
@@ -108,8 +108,12 @@ def interest_payouts(
 
     Output: transaction_id, user_id, date, transaction_type, amount, currency, and the columns to ``keep``.
     """
-    cal = rate_calendar(rates, policy).select("date", "daily_rate_dec")
-    eligible = eligibility.where(F.col("is_eligible")).join(cal, "date", "inner")
+    return _priced_days(eligibility, rate_calendar(rates, policy), policy, keep)
+
+
+def _priced_days(eligibility: DataFrame, calendar: DataFrame, policy: InterestPolicy, keep: Sequence[str]) -> DataFrame:
+    """A payout for each eligible day in ``calendar`` (date, daily_rate_dec)."""
+    eligible = eligibility.where(F.col("is_eligible")).join(calendar, "date", "inner")
     money = f"decimal(18,{policy.money_scale})"
     return eligible.select(
         payout_id(policy).alias("transaction_id"),
@@ -122,6 +126,20 @@ def interest_payouts(
     )
 
 
+def interest_with_last_known_rate(
+    eligibility: DataFrame, rates: DataFrame, as_of: dt.date | str, policy: InterestPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The payouts still owed: eligible days through ``as_of`` without a rate of their own, at the last rate before them.
+
+    Days before the first rate give no row, and a later rate is never used.  Ids are those of ``interest_payouts``, so a
+    payout at the day's own rate, should it still come, replaces this one in the ledger.
+
+    Output: transaction_id, user_id, date, rate_date, transaction_type, amount, currency.
+    """
+    owed = _priced_days(eligibility, last_known_rates(rates, as_of, policy), policy, ["rate_date"])
+    return owed.select("transaction_id", "user_id", "date", "rate_date", "transaction_type", "amount", "currency")
+
+
 def compounded_balance(
     transactions: DataFrame,
     rates: DataFrame,

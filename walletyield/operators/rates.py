@@ -9,6 +9,8 @@ reports: valid date, non-null rate, and on repeats the row of the greatest
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +74,18 @@ def rate_calendar(rates: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) ->
     )
 
 
+def last_known_rates(rates: DataFrame, as_of: dt.date | str, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each day through ``as_of`` without a rate, with the last rate before it: ``date, rate_date, daily_rate_dec``.
+
+    Only the gaps between rated dates are filled in, so joining days to rates stays a plain join on the date.
+    """
+    known = rate_calendar(rates, policy)
+    following = F.lead("date").over(Window.orderBy("date"))  # one row per calendar day
+    end = F.coalesce(F.date_sub(following, 1), F.lit(str(as_of)).cast("date"))
+    spans = known.select(F.col("date").alias("rate_date"), "daily_rate_dec", F.date_add("date", 1).alias("start"), end.alias("end"))
+    return spans.where("start <= end").select(F.explode(F.sequence("start", "end")).alias("date"), "rate_date", "daily_rate_dec")
+
+
 def rate_array(rates: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row with a struct ``rates``: the ``first`` date with a rate and the ``daily`` decimal rates from it on.
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletyield.functions import month_start, movement_type
@@ -26,6 +27,37 @@ def daily_flow_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    """Median of an array of doubles: the mean of the middle two where their number is even."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def daily_flow_anomalies(
+    flows: DataFrame, last_date: dt.date | str, weeks: int = 8, least_weeks: int = 4, most_spreads: float = 5.0
+) -> DataFrame:
+    """Each day's total flow against the same weekday of the ``weeks`` weeks before it.
+
+    ``flows`` are rows of ``daily_flow_summary``.  Days from its first date through ``last_date`` all have a row; a day
+    without movements has flow 0, so a missing delivery shows.  ``usual`` is the median of the earlier flows and
+    ``spread`` the median of their distances from it: one odd day among them changes little.  A day is unusual when it
+    is more than ``most_spreads`` times ``spread`` away.  With fewer than ``least_weeks`` earlier days nothing is judged.
+
+    Output: date, flow, usual, spread, is_unusual.
+    """
+    last = F.lit(str(last_date)).cast("date")
+    by_day = flows.where(F.col("date") <= last).groupBy("date").agg(F.sum("total_amount").alias("flow"))
+    days = by_day.agg(F.min("date").alias("first")).select(F.explode(F.sequence("first", last)).alias("date"))
+    daily = days.join(by_day, "date", "left").select("date", F.coalesce("flow", F.lit(0)).cast("decimal(28,2)").alias("flow"))
+    earlier = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-weeks, -1)  # one row per calendar day
+    seen = daily.withColumn("earlier", F.collect_list(F.col("flow").cast("double")).over(earlier))
+    judged = seen.withColumn("usual", F.when(F.size("earlier") >= least_weeks, _median(F.col("earlier"))))
+    judged = judged.withColumn("spread", _median(F.transform("earlier", lambda x: F.abs(x - F.col("usual")))))
+    judged = judged.withColumn("spread", F.when(F.col("usual").isNotNull(), F.col("spread")))
+    unusual = F.abs(F.col("flow").cast("double") - F.col("usual")) > most_spreads * F.col("spread")
+    return judged.select("date", "flow", "usual", "spread", unusual.alias("is_unusual"))
+
+
 def wallet_activity_summary(transactions: DataFrame) -> DataFrame:
     """One profile row per wallet: movements, active days, first/last movement time, latest balance.
 
