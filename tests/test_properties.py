@@ -84,6 +84,22 @@ def test_approx_active_wallets_within_five_percent(spark, data_root):
     assert all(abs(est[d] - n) <= 0.05 * n for d, n in exact.items())
 
 
+def test_active_wallets_rollup_counts_each_wallet_once(spark, data_root):
+    """Against sets of wallets per period."""
+    folder = table_dir(data_root, "sf0.01")
+    rows = jobs.daily_closing_balances(spark, folder).where("user_id is not null and date is not null").select("user_id", "date").collect()
+    wallets, days = {}, {}
+    for r in rows:
+        monday = r.date - dt.timedelta(days=r.date.weekday())
+        for key in (("day", r.date), ("week", monday), ("month", r.date.replace(day=1))):
+            wallets.setdefault(key, set()).add(r.user_id)
+            days.setdefault(key, set()).add(r.date)
+    got = {(r.period, r.start): r for r in jobs.active_wallets_rollup(spark, folder).collect()}
+    assert set(got) == set(wallets)
+    for key, r in got.items():
+        assert r.days == len(days[key]) and abs(r.wallets_est - len(wallets[key])) <= max(1, 0.05 * len(wallets[key]))
+
+
 def test_balance_quantiles_within_rank_error(spark, data_root):
     folder = table_dir(data_root, "sf0.01")
     closes = jobs.daily_closing_balances(spark, folder).where(

@@ -18,6 +18,7 @@ from walletyield.plans.payouts import post_payouts
 from walletyield.plans.quarantine import quarantine_movements
 from walletyield.policy import DEFAULT_POLICY
 from walletyield.session import scratch_path
+from walletyield.sinks.parquet import overwrite_parquet
 from walletyield.sinks.parts import write_part, write_version
 from walletyield.sources import landing, read_table
 
@@ -311,6 +312,11 @@ def daily_flow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_flow_summary(_tx(spark, tables_dir))
 
 
+def flow_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money flow by date, movement type and currency with all subtotals."""
+    return reports.flow_cube(_tx(spark, tables_dir))
+
+
 def daily_flow_anomalies(spark: SparkSession, tables_dir: str, last_date=AS_OF) -> DataFrame:
     """Each day's money flow against the usual for its weekday."""
     return reports.daily_flow_anomalies(daily_flow_summary(spark, tables_dir), last_date)
@@ -384,6 +390,13 @@ def approx_active_wallets_by_day(spark: SparkSession, tables_dir: str) -> DataFr
     return approx.approx_active_wallets_by_day(_tx(spark, tables_dir), 0.01)
 
 
+def active_wallets_rollup(spark: SparkSession, tables_dir: str, sketches_path: str | None = None) -> DataFrame:
+    """Estimated distinct active wallets per day, week and month, from daily sketches stored at ``sketches_path`` (default: scratch)."""
+    path = sketches_path or scratch_path(spark, "wallet-sketches")
+    overwrite_parquet(approx.daily_wallet_sketches(_tx(spark, tables_dir)), path)
+    return approx.active_wallets_rollup(spark.read.parquet(path))
+
+
 def balance_quantiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of daily closing balances per month."""
     return approx.balance_quantiles_by_month(

@@ -23,6 +23,31 @@ def approx_active_wallets_by_day(transactions: DataFrame, rsd: float = 0.01) ->
     )
 
 
+def daily_wallet_sketches(transactions: DataFrame, log_nominal: int = 14) -> DataFrame:
+    """A mergeable sketch of each date's active wallets, to be stored once the date's movements are in.
+
+    A sketch has a bounded size (16 KB here, for an error of about 1%), however many wallets it counts.
+
+    Output: date, wallets (binary sketch).
+    """
+    t = transactions.where(F.col("user_id").isNotNull()).withColumn("date", event_date("transaction_date"))
+    return t.where(F.col("date").isNotNull()).groupBy("date").agg(F.hll_sketch_agg("user_id", log_nominal).alias("wallets"))
+
+
+def active_wallets_rollup(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct wallets per day, week (from Monday) and month, from stored daily sketches alone.
+
+    A wallet active on several days of a period counts once, so the days' counts can't simply be added.
+
+    Output: period ('day', 'week' or 'month'), start, days (with movements), wallets_est.
+    """
+    starts = [F.struct(F.lit(unit).alias("period"), F.date_trunc(unit, "date").cast("date").alias("start")) for unit in ("day", "week", "month")]
+    spread = sketches.select("date", "wallets", F.explode(F.array(*starts)).alias("p"))
+    return spread.groupBy("p.period", "p.start").agg(
+        F.countDistinct("date").alias("days"), F.hll_sketch_estimate(F.hll_union_agg("wallets")).alias("wallets_est")
+    )
+
+
 def balance_quantiles_by_month(closes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily closing balances per month.
 

@@ -27,6 +27,25 @@ def daily_flow_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def flow_cube(transactions: DataFrame) -> DataFrame:
+    """Movements and amounts by date, movement type and currency, with every subtotal and the grand total.
+
+    All grouping sets come from one pass over the movements.  ``level`` names the columns that a row is grouped by, such
+    as ``date,currency``, and is empty for the grand total; a null in one of them is a group of its own.  Types and
+    currencies are compared without blanks around them and regardless of case.
+
+    Output: level, date, type, currency, movements, total_amount.
+    """
+    m = unique_movements(transactions).select(
+        "date", movement_type("transaction_type").alias("type"), F.upper(F.trim("currency")).alias("currency"), "amount"
+    )
+    names = ("date", "type", "currency")
+    held = [F.when(F.grouping(name) == 0, F.lit(name)) for name in names]
+    return m.cube(*names).agg(
+        F.concat_ws(",", *held).alias("level"), F.count(F.lit(1)).alias("movements"), F.sum("amount").cast("decimal(28,2)").alias("total_amount")
+    ).select("level", *names, "movements", "total_amount")
+
+
 def _median(values: Column) -> Column:
     """Median of an array of doubles: the mean of the middle two where their number is even."""
     ordered, n = F.array_sort(values), F.size(values)
