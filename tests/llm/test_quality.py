@@ -61,6 +61,12 @@ def test_a_rule_that_hits_good_documents_is_not_used(judged):
     assert quality.learn_cutoffs(quality.document_counts(docs), mixed) == {}
 
 
+def test_copies_prove_nothing(judged):
+    docs, labels = judged
+    copied = docs.withColumn("text", F.when(F.col("doc_id") < 3000, F.concat(F.lit(prose(1, 60)), (F.col("doc_id") % 3).cast("string"))).otherwise(F.col("text")))
+    assert quality.learn_cutoffs(quality.document_counts(copied), labels.union(labels)) == {}
+
+
 def test_odd_rows_and_empty_tables(spark, documents, no_documents, judged):
     _, labels = judged
     got = quality.judge_documents(clashing(documents, "quality_check", "stratum"), labels.limit(0))

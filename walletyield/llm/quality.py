@@ -26,9 +26,6 @@ from walletyield.sinks.parquet import stage
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-#: Languages with cutoffs of their own; all other documents, null included, share one more stratum.
-LANGUAGES = ("en", "de", "fr", "es")
-
 #: For each rule, the rate it looks at and the cutoffs tried. A document whose rate is above the cutoff is rejected.
 RULES = {
     "symbols_per_word": (0.1, 0.2, 0.3, 0.5, 1.0),
@@ -84,7 +81,8 @@ def _rate(rule: str, n: Column) -> Column:
 
 
 def _stratum(lang: Column) -> Column:
-    return F.when(lang.isin(*LANGUAGES), lang).otherwise("other")
+    """Every language has cutoffs of its own; documents without one share a stratum."""
+    return F.coalesce(lang, F.lit(""))
 
 
 def base_failed(n: Column) -> Column:
@@ -100,21 +98,23 @@ def with_counts(docs: DataFrame) -> DataFrame:
 def learn_cutoffs(counted: DataFrame, labels: DataFrame) -> dict[tuple[str, str], float]:
     """The cutoff for each (language, rule) that has a safe and useful one.
 
-    ``counted`` is a stored table of doc_id, lang and quality_check; ``labels`` has doc_id and quality (1 good, 0 bad,
-    null unlabelled).  Every labelled document that passes the base rule counts.  One row per language comes back,
-    whatever the input's size.
+    ``counted`` is a stored table of doc_id, lang, text_key and quality_check; ``labels`` has doc_id and quality (1 good,
+    0 bad, null unlabelled).  Every labelled text that passes the base rule counts once, as the bound holds for independent
+    trials only: copies and repeated labels add nothing, and one good label makes a text good.  Languages without labels
+    get no cutoffs.  One row per language comes back, whatever the input's size.
     """
     n = F.col("quality_check")
     known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
-    held_out = counted.where(~base_failed(n)).join(known, "doc_id").withColumn("stratum", _stratum(F.col("lang")))
+    labelled = counted.where(~base_failed(n)).join(known, "doc_id")
+    held_out = labelled.groupBy(_stratum(F.col("lang")).alias("stratum"), "text_key").agg(F.max("good").alias("good"), F.first(n).alias("quality_check"))
     tries = [(rule, cutoff) for rule, cutoffs in RULES.items() for cutoff in cutoffs]
     hits = [
         F.count_if((F.col("good") == good) & (_rate(rule, n) > cutoff)).alias(f"{'good' if good else 'bad'}_{k}")
         for k, (rule, cutoff) in enumerate(tries) for good in (True, False)
     ]
-    error = ERROR / (len(tries) * (len(LANGUAGES) + 1))
-    chosen = {}
-    for row in held_out.groupBy("stratum").agg(F.count_if("good").alias("n_good"), *hits).collect():
+    strata, chosen = held_out.groupBy("stratum").agg(F.count_if("good").alias("n_good"), *hits).collect(), {}
+    error = ERROR / (len(tries) * max(1, len(strata)))
+    for row in strata:
         good, bad = (np.array([row[f"{x}_{k}"] for k in range(len(tries))]) for x in ("good", "bad"))
         safe = rate_is_below(good, row["n_good"], FALSE_REJECTION / len(RULES), error)
         gain = bad - BAD_PER_GOOD * good
@@ -135,8 +135,9 @@ def with_verdicts(counted: DataFrame, cutoffs: dict[tuple[str, str], float]) ->
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
-    """doc_id, lang and quality_check of every document of ``docs``, stored, so that texts are counted once."""
-    return stage(docs.sparkSession, with_counts(docs).select("doc_id", "lang", "quality_check"), "text-counts")
+    """doc_id, lang, text_key and quality_check of every document of ``docs``, stored, so that texts are counted once."""
+    counted = with_counts(docs).select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "quality_check")
+    return stage(docs.sparkSession, counted, "text-counts")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
