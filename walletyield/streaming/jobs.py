@@ -1,4 +1,4 @@
-"""Streaming jobs: bronze ingest, deduplication, daily closes, interest, hourly counts and sessions.
+"""Streaming jobs: bronze ingest, deduplication, daily closes, interest, idle alerts, hourly counts and sessions.
 
 Sources:
 
@@ -13,9 +13,9 @@ table path, runs until the files present are processed
 
 from __future__ import annotations
 
-import posixpath
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletyield.functions import event_time, movement_type, null_safe_match
@@ -27,6 +27,7 @@ from walletyield.policy import DEFAULT_POLICY, InterestPolicy
 from walletyield.schemas import DAILY_INTEREST_COLUMNS, FEED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_RECORD, TRANSACTIONS
 from walletyield.sinks.parquet import replace_partitions, table_exists
 from walletyield.sinks.parts import PART, newest_rows, read_parts, write_part
+from walletyield.sources.landing import TRANSACTIONS_FEED, delivery_name, feed_path
 
 # Deduplication looks for a movement's earlier copy this many file dates back.
 LATE_DAYS = 6
@@ -65,19 +66,15 @@ def streaming_bronze_ingest(
     ends in ``.json`` and contains ``transactions``).  The Parquet file sink
     and the checkpoint make each file's records land once across restarts.
     """
-    base = landing_dir.rstrip("/")
     raw = (
         spark.readStream.schema(TRANSACTION_RECORD)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
-        .option("pathGlobFilter", "*transactions*.json")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", FILE_AGE)
-        .json(base)
+        .json(feed_path(landing_dir, TRANSACTIONS_FEED))
     )
-    folder = posixpath.basename(base)
-    top_level = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2) == F.lit(folder)
-    records = raw.where(top_level).select(*FEED_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
+    records = raw.select(*FEED_COLUMNS, delivery_name().alias("source_file"))
     _run(to_bronze(records).writeStream.format("parquet").option("path", bronze_path), checkpoint)
     return read_bronze(spark, bronze_path)
 
@@ -195,6 +192,63 @@ def streaming_daily_interest(
     return newest_rows(read_parts(spark, result_path), ["user_id", "date"]).select(*DAILY_INTEREST_COLUMNS)
 
 
+# --- idle alerts -------------------------------------------------------------------------------
+
+
+def idle_alert_stream(
+    spark: SparkSession,
+    stream_dir: str,
+    days_path: str,
+    alerts_path: str,
+    checkpoint: str,
+    until: dt.datetime,
+    max_files_per_trigger: int = 1,
+    policy: InterestPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Balances above the minimum that lay untouched for 24 hours, with the time of the alert, up to ``until``.
+
+    Only a day's last movement can stay alone for 24 hours, and only the next day's first one can end that.  So the
+    state is the first and last movement of each wallet-day, kept by day: a micro-batch adds those of its own rows and
+    reads no other days than theirs and the ones beside them.  It stores anew what it knows of the days it changes, and
+    on reading the newest counts: late rows withdraw or correct alerts, however late, and no movement has to follow for
+    an alert to be raised.
+
+    Output: user_id, last_movement_at, alert_at, balance.  Rows without wallet or readable time are left out.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        moves = batch.withColumn("event_time", event_time("transaction_date")).where("user_id IS NOT NULL AND event_time IS NOT NULL")
+        ends = moves.groupBy("user_id", F.to_date("event_time").alias("day")).agg(
+            F.min("event_time").alias("first_at"), F.max(F.struct("event_time", "transaction_id", "balance_after")).alias("last")
+        )
+        replace_partitions(ends.withColumn("batch_id", F.lit(batch_id)), days_path, ["day", "batch_id"])
+        known = spark.read.schema(ends.schema.add("batch_id", "integer")).parquet(days_path).where(F.col("batch_id") <= batch_id)
+        beside = F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1))).alias("day")
+        near = known.where(F.col("batch_id") == batch_id).select("user_id", beside).distinct()
+        days = known.join(near, ["day", "user_id"], "left_semi").groupBy("user_id", "day").agg(
+            F.min("first_at").alias("first_at"), F.max("last").alias("last"), (F.max("batch_id") == batch_id).alias("changed")
+        )
+        following = F.lead(F.struct("day", "first_at", "changed")).over(Window.partitionBy("user_id").orderBy("day"))
+        next_day = days.withColumn("next", following)
+        next_changed = (F.col("next.day") == F.date_add("day", 1)) & F.col("next.changed")
+        idle = F.coalesce(F.col("next.first_at") >= F.col("last.event_time") + F.expr("INTERVAL 24 HOURS"), F.lit(True))
+        write_part(
+            next_day.where(F.col("changed") | next_changed).select(
+                "user_id", "day", F.col("last.event_time").alias("last_movement_at"), F.col("last.balance_after").alias("balance"),
+                idle.alias("idle"),
+            ),
+            alerts_path, batch_id,
+        )
+
+    _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint)
+    newest = newest_rows(read_parts(spark, alerts_path), ["user_id", "day"])
+    alerts = newest.withColumn("alert_at", F.col("last_movement_at") + F.expr("INTERVAL 24 HOURS"))
+    due = F.col("alert_at") <= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz")
+    return alerts.where(F.col("idle") & (F.col("balance") > F.lit(policy.min_balance)) & due).select(
+        "user_id", "last_movement_at", "alert_at", "balance"
+    )
+
+
 # --- event-time counts and sessions ------------------------------------------------------------
 
 
