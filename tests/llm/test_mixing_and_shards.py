@@ -78,3 +78,14 @@ def test_shards_are_balanced_and_gapless(spark, documents):
 
 def test_no_rows(no_documents):
     assert sharding.balanced_shards(no_documents, 7, 16).count() == 0
+
+
+def test_blocks_grow_so_that_the_plan_stays_small(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "small").otherwise("large").alias("source"))
+    weights = spark.createDataFrame([("large", 3.0), ("small", 1.0)], "source string, weight double")
+    got = [r.source for r in mixing.mix_sources(docs, weights, most_blocks=100).orderBy("mix_position").collect()]
+    assert len(got) == 60_000
+    changes = sum(a != b for a, b in zip(got, got[1:]))
+    assert changes < 100  # blocks of 600 documents
+    for end in range(0, 60_000, 600):
+        assert abs(got[:end].count("small") - end / 4) < 600

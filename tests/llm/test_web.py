@@ -125,3 +125,22 @@ def test_damaged_records_are_refused():
 def test_no_pages(spark, pages):
     assert warc.read_archives(*warc.write_archives(spark, pages.limit(0))).count() == 0
     assert url_filter.filter_urls(pages.limit(0), pages.select("url", F.lit(True).alias("good"))).count() == 0
+
+
+def test_registered_domains(spark):
+    """By a table of suffixes where it has one, else by the labels that countries register under."""
+    names = ["a.b.example.com", "www.site.com.cn:8080", "site.gov.uk", "gov.uk", "localhost", "", "x.y.city.example.jp", "me.blogs.example"]
+    hosts = spark.createDataFrame([(n,) for n in names], "host string")
+    suffixes = spark.createDataFrame([("com",), ("example.jp",), ("city.example.jp",), ("blogs.example",)], "suffix string")
+
+    def levels(*table):
+        return {r.host: (r.domain, r.suffix) for r in url_filter.with_levels(hosts, *table).collect()}
+
+    usual = {
+        "a.b.example.com": ("example.com", "com"), "www.site.com.cn:8080": ("site.com.cn", "com.cn"), "site.gov.uk": ("site.gov.uk", "gov.uk"),
+        "gov.uk": ("gov.uk", "gov.uk"), "localhost": ("localhost", "localhost"), "": ("", ""),
+        "x.y.city.example.jp": ("example.jp", "jp"), "me.blogs.example": ("blogs.example", "example"),
+    }
+    assert levels() == usual
+    listed = {"x.y.city.example.jp": ("y.city.example.jp", "city.example.jp"), "me.blogs.example": ("me.blogs.example", "blogs.example")}
+    assert levels(suffixes) == usual | listed

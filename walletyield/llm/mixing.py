@@ -8,8 +8,10 @@ from its share, which random or round-robin orders don't give.
 
 Every block's slot is planned from its source's exact weight, so nothing is
 rounded that could add up.  The plan has one entry for each block, not for each
-document.  When a source runs out, its later slots stay empty and the others
-keep their proportions.
+document, and blocks grow with the corpus: planning takes seconds at any size,
+and no source is ever off by more than a four-millionth of all documents, or 64.
+When a source runs out, its later slots stay empty and the others keep their
+proportions.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Documents of a block in all but huge corpora.
 BLOCK_DOCUMENTS = 64
+#: Full blocks of a corpus at most; each source may add one that isn't full.
+MOST_BLOCKS = 4_000_000
 #: Weights are document counts to this power: between equal shares (0) and the corpus as it is (1).
 TEMPERATURE = 0.7
 #: Parts of a source, in each of which documents are numbered apart.
@@ -67,19 +72,24 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source")
 
 
-def _planned_blocks(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """(_source, _block, _slot) for each block of ``rows`` (_source); names and numbers of blocks pass the Spark driver."""
+def _planned_blocks(rows: DataFrame, weights: DataFrame, most_blocks: int) -> tuple[DataFrame, int]:
+    """(_source, _block, _slot) for each block of ``rows`` (_source), and the documents of a block.
+
+    Sizes of sources and the plan pass the Spark driver: ``most_blocks`` entries and one for each source at most.
+    """
     given = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
-    sizes = rows.groupBy("_source").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    sizes = rows.groupBy("_source").count()
     least = F.coalesce(given.select(F.min("weight").alias("least")).scalar(), F.lit(1.0))
-    found = sizes.join(given, "_source", "left").select("_source", "blocks", F.coalesce("weight", least).alias("weight"))
+    found = sizes.join(given, "_source", "left").select("_source", "count", F.coalesce("weight", least).alias("weight"))
     table = found.toArrow().sort_by("_source")
-    sources, blocks, slots = block_slots(table["blocks"].to_pylist(), table["weight"].to_pylist())
+    counts = table["count"].to_pylist()
+    block = max(BLOCK_DOCUMENTS, ceil(sum(counts) / most_blocks))
+    sources, blocks, slots = block_slots([ceil(n / block) for n in counts], table["weight"].to_pylist())
     planned = pa.table({"_source": table["_source"].take(pa.array(sources)), "_block": blocks, "_slot": slots})
-    return rows.sparkSession.createDataFrame(planned)
+    return rows.sparkSession.createDataFrame(planned), block
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """``docs`` with ``mix_position``: sorted by it, every stretch holds the sources at their weights.
 
     ``weights`` (source, weight) has relative weights above 0; a source that it lacks gets the smallest of them.  The
@@ -95,7 +105,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame) -> DataFrame:
     starts = parts.select("_source", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
     inside = F.row_number().over(Window.partitionBy("_source", "_part").orderBy("_order")) - 1
     place = F.col("_start") + F.col("_inside")
+    planned, block = _planned_blocks(rows, weights, most_blocks)
     placed = rows.withColumn("_inside", inside).join(starts, ["_source", "_part"]).select(
-        "row", "_source", F.floor(place / BLOCK_DOCUMENTS).alias("_block"), F.pmod(place, F.lit(BLOCK_DOCUMENTS)).alias("_offset")
+        "row", "_source", F.floor(place / block).alias("_block"), F.pmod(place, F.lit(block)).alias("_offset")
     )
-    return placed.join(_planned_blocks(rows, weights), ["_source", "_block"]).select("row.*", (F.col("_slot") * BLOCK_DOCUMENTS + F.col("_offset")).alias("mix_position"))
+    return placed.join(planned, ["_source", "_block"]).select("row.*", (F.col("_slot") * block + F.col("_offset")).alias("mix_position"))

@@ -31,8 +31,8 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-#: Suffixes of two labels under which domains are registered; any other suffix is the last label.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "com.br", "co.jp", "co.in", "co.nz", "co.za")
+#: Countries register domains under these labels (``com.cn``, ``gov.uk``); any other suffix is the last label alone.
+COUNTRY_LABELS = ("ac", "co", "com", "edu", "gob", "go", "gov", "gouv", "mil", "ne", "net", "nom", "or", "org", "sch")
 
 LEAST_GOOD_RATE = 0.5
 CERTAINTY = 0.95
@@ -57,13 +57,29 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return rule, verdict
 
 
-def _levels(host: Column) -> tuple[Column, Column]:
-    """(registered domain, suffix) of ``host`` without its port; a host without a dot is its own domain and suffix."""
-    name = F.regexp_replace(host, r":\d*$", "")
-    suffix = F.substring_index(name, ".", -2)
-    suffix = F.when(suffix.isin(*LONG_SUFFIXES), suffix).otherwise(F.substring_index(name, ".", -1))
-    labels = F.when(F.instr(suffix, ".") > 0, 3).otherwise(2)
-    return F.when(labels == 3, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2)), suffix
+def with_levels(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Add ``suffix`` and ``domain``, the registered domain, to ``hosts`` (host); ports don't count.
+
+    The suffix is the longest of ``suffixes`` (suffix) that the host ends in, such as those of the public suffix list.
+    Without the table or a fitting row, a label of COUNTRY_LABELS before a country's two letters belongs to the suffix.
+    A host that is nothing but a suffix, or has no dot, is its own domain.
+    """
+    labels = F.split(F.regexp_replace("host", r":\d*$", ""), r"\.")
+    from_country = (F.length(F.element_at(labels, -1)) == 2) & F.get(labels, F.size(labels) - 2).isin(*COUNTRY_LABELS)
+    usual = F.when(from_country, 2).otherwise(1)
+    if suffixes is None:
+        sized = hosts.withColumn("_long", usual)
+    else:
+        ending = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, -k, k), "."))
+        fits = hosts.select("host", F.explode(ending).alias("suffix")).join(suffixes.select("suffix"), "suffix")
+        longest = fits.groupBy("host").agg(F.max(F.size(F.split("suffix", r"\."))).alias("_long"))
+        sized = hosts.join(longest, "host", "left").withColumn("_long", F.coalesce("_long", usual))
+
+    def last(n: Column) -> Column:
+        n = F.least(n, F.size(labels))
+        return F.array_join(F.slice(labels, -n, n), ".")
+
+    return sized.withColumns({"suffix": last(F.col("_long")), "domain": last(F.col("_long") + 1)}).drop("_long")
 
 
 @F.arrow_udf(DoubleType())
@@ -93,14 +109,13 @@ def _with_prior(children: DataFrame, parents: DataFrame, level: str) -> DataFram
     return data.withColumn("weight", weight.scalar()).drop("up_n", "up_good", "up_weight", "up_prior")
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
     """(host, n, good, rate, below) for each host in ``outcomes`` (host, good); null outcomes don't count.
 
     ``rate`` is the posterior mean and ``below`` the probability that the host's true rate is under LEAST_GOOD_RATE.
     """
     hosts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.count_if("good").alias("good")).where("n > 0")
-    domain, suffix = _levels(F.col("host"))
-    hosts = stage(outcomes.sparkSession, hosts.withColumns({"domain": domain, "suffix": suffix, "all": F.lit(0)}), "host-pages")
+    hosts = stage(outcomes.sparkSession, with_levels(hosts, suffixes).withColumn("all", F.lit(0)), "host-pages")
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     overall = hosts.groupBy("all").agg(*sums).withColumns({"weight": F.lit(2.0), "prior": F.lit(0.5)})
     suffixes = _with_prior(hosts.groupBy("suffix", "all").agg(*sums), overall, "all")
@@ -111,17 +126,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return hosts.select("host", "n", "good", (good / (good + bad)).alias("rate"), _surely_below(good, bad).alias("below"))
 
 
-def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES) -> DataFrame:
+def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, suffixes: DataFrame | None = None) -> DataFrame:
     """One row for each page of ``pages`` (page_id, url; other columns are ignored).
 
     Returns page_id, host, path, rule (the longest that fits, else null), verdict (allow or block) and host_rate.
     ``outcomes`` (url, good) are labelled pages.  Without a rule, a page is blocked when its host is below
     LEAST_GOOD_RATE with probability CERTAINTY; hosts without labelled pages are allowed, and so are null urls and
-    those without ``://``, whose host and path are empty.  Repeated rows get equal verdicts.
+    those without ``://``, whose host and path are empty.  Repeated rows get equal verdicts.  ``suffixes`` (suffix) are
+    the suffixes under which domains are registered, see ``with_levels``.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    known = host_reputation(outcomes.select(host.alias("host"), "good")).select("host", "rate", "below")
+    known = host_reputation(outcomes.select(host.alias("host"), "good"), suffixes).select("host", "rate", "below")
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     judged = F.when((F.col("host") != "") & (F.col("below") >= CERTAINTY), "block").otherwise("allow")
     return parts.join(known, "host", "left").select(
