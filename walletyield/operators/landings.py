@@ -7,15 +7,18 @@ wallet's versions then tell, for every landing, which days it changed.  The
 work grows with the records and with late landings, not with records times
 landings.
 
-Versions are gathered per wallet.  Their number is bounded by the wallet's
-days and late landings, not by its movements.
+Versions are gathered per wallet and replayed in Python, one pass over each
+wallet.  Their number is bounded by the wallet's days and late landings, not by
+its movements.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from bisect import bisect_left, insort
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,21 @@ from walletyield.operators.rates import prepare_rates
 from walletyield.policy import DEFAULT_POLICY, InterestPolicy
 from walletyield.sources.landing import TRANSACTIONS_FEED, is_feed_file
 
+# Arrow forms of what last_days and changed_days return, and their Spark types.
+_MONEY = pa.decimal128(18, 2)
+_SPANS = pa.list_(pa.struct({
+    "date": pa.date32(), "landing": pa.date32(), "balance_after": _MONEY, "event_time": pa.timestamp("us"), "until": pa.date32(),
+}))
+_SPANS_TYPE = "array<struct<date: date, landing: date, balance_after: decimal(18,2), event_time: timestamp_ntz, until: date>>"
+_CHANGES = pa.list_(pa.struct({
+    "landing": pa.struct({"landed_at": pa.timestamp("us"), "source_file": pa.string()}), "date": pa.date32(),
+    "old_balance": _MONEY, "old_gap": pa.int32(), "new_balance": _MONEY, "new_gap": pa.int32(),
+}))
+_CHANGES_TYPE = (
+    "array<struct<landing: struct<landed_at: timestamp_ntz, source_file: string>, date: date,"
+    " old_balance: decimal(18,2), old_gap: int, new_balance: decimal(18,2), new_gap: int>>"
+)
+
 
 def landed_movements(transactions: DataFrame, listing: DataFrame, folder: str = "raw_files") -> DataFrame:
     """Movements of the selected transactions files with ``landed_at``, ``date`` and ``event_time``."""
@@ -47,6 +65,53 @@ def close_versions(movements: DataFrame, landing: Column, kept: list[str]) -> Da
     return versions.where(~F.col("value").eqNullSafe(F.col("before"))).select("user_id", "date", "landing", "value.*")
 
 
+def last_days(versions: list[dict], end: dt.date) -> list[dict]:
+    """``versions`` (date, landing, ...) of a wallet with ``until``, the last day that each decides, through ``end``.
+
+    A version of a later day ends it, and so does a later one of the same day.  One landed by then takes over from its
+    own day on.  One that lands later takes over the days whose first run (the night after the day) is not before its
+    landing.
+    """
+    out, taken, landed = [], None, []  # landed: days to come, the nearest last, without those that a nearer and earlier one hides
+    for v in sorted(versions, key=lambda v: (v["date"], v["landing"]), reverse=True):
+        while landed and landed[-1]["landing"] > v["landing"]:
+            landed.pop()
+        ends = [d for d in (taken, landed[-1]["date"] if landed else None) if d]
+        out.append(v | {"until": min(ends) - dt.timedelta(1) if ends else end})
+        landed.append(v)
+        own = max(v["date"], v["landing"] - dt.timedelta(1))
+        taken = min(taken, own) if taken else own
+    return out
+
+
+def changed_days(versions: list[dict]) -> list[dict]:
+    """What each landing changes of a wallet's known days, from its ``versions`` (date, landing, balance_after).
+
+    A landing changes the days that it has another close for and the known day that follows one it adds.  Each comes
+    with its balance and the days since the previous active day, before (old_) and after (new_) the landing.
+    """
+    balances, days, out = {}, [], []
+
+    def state(day: dt.date | None, age: str) -> dict:
+        place = bisect_left(days, day) if day else 0
+        return {f"{age}_balance": balances[day], f"{age}_gap": (day - days[place - 1]).days if place else 0}
+
+    def order(v: dict) -> tuple:
+        return v["landing"]["landed_at"], v["landing"]["source_file"]
+
+    for _, landed in groupby(sorted(versions, key=order), order):
+        landed = list(landed)
+        added = [v["date"] for v in landed if v["date"] not in balances and v["date"]]
+        followers = {days[k] for k in (bisect_left(days, d) for d in added) if k < len(days)}
+        known = followers | {v["date"] for v in landed if v["date"] in balances}
+        before = {d: state(d, "old") for d in known}
+        balances.update({v["date"]: v["balance_after"] for v in landed})
+        for d in added:
+            insort(days, d)
+        out += [{"landing": landed[0]["landing"], "date": d} | before[d] | state(d, "new") for d in known]
+    return out
+
+
 def nightly_payout_runs(
     transactions: DataFrame,
     rates: DataFrame,
@@ -75,25 +140,14 @@ def nightly_payout_runs(
         F.collect_list(F.struct("date", "landing", "balance_after", "event_time")).alias("versions")
     )
 
-    def last_day(version: Column) -> Column:
-        """The last day that ``version`` decides: a version of a later day, or landed later, ends it.
-
-        One landed by then takes over from its own day on.  One that lands later takes over the days whose first
-        run (the night after the day) is not before its landing.
-        """
-        later = F.filter("versions", lambda v: (v["date"] > version["date"]) | ((v["date"] == version["date"]) & (v["landing"] > version["landing"])))
-        taken = F.transform(
-            later,
-            lambda v: F.when(v["landing"] <= version["landing"], v["date"]).otherwise(F.greatest(v["date"], F.date_sub(v["landing"], 1))),
-        )
-        return F.coalesce(F.date_sub(F.array_min(taken), 1), end)
-
-    spans = wallets.select(
-        "user_id", F.inline(F.transform("versions", lambda v: F.struct(v.alias("version"), last_day(v).alias("until"))))
-    ).where(F.col("until") >= F.col("version.date"))
+    @F.arrow_udf(_SPANS_TYPE)
+    def decided(wallets: pa.Array) -> pa.Array:
+        return pa.array([last_days(versions, as_of) for versions in wallets.to_pylist()], _SPANS)
+
+    spans = wallets.select("user_id", F.inline(decided("versions"))).where(F.col("until") >= F.col("date"))
     days = spans.select(
-        "user_id", F.explode(F.sequence("version.date", "until")).alias("date"), F.col("version.landing").alias("landing"),
-        F.col("version.balance_after").alias("balance"), F.col("version.event_time").alias("last_movement_at"),
+        "user_id", F.explode(F.sequence("date", "until")).alias("date"), "landing",
+        F.col("balance_after").alias("balance"), F.col("event_time").alias("last_movement_at"),
     ).withColumn("run_date", F.greatest("landing", F.date_add("date", 1))).where(F.col("run_date") <= last)
     computed = interest_payouts(idle_24h_eligibility(days, policy), rates, policy, ["run_date"])
     posted = computed.withColumn("previous_amount", F.lag("amount").over(Window.partitionBy("user_id", "date").orderBy("run_date")))
@@ -119,40 +173,15 @@ def late_file_impact(
     )
     one = F.struct("date", "landing", "balance_after")
     wallets = versions.groupBy("user_id").agg(F.collect_list(one).alias("versions"))
-    each = wallets.select("user_id", "versions", F.explode("versions").alias("v"))
-    at = F.col("v.landing")
-
-    def before(version: Column) -> Column:
-        return version["landing"] < at
-
-    def after(version: Column) -> Column:
-        return version["landing"] <= at
-
-    def of_day(day: Column, known: Callable[[Column], Column]) -> Column:
-        return F.filter("versions", lambda x: x["date"].eqNullSafe(day) & known(x))
-
-    following = F.array_min(F.transform(F.filter("versions", lambda x: (x["date"] > F.col("v.date")) & after(x)), lambda x: x["date"]))
-    is_new = F.size(of_day(F.col("v.date"), before)) == 0
-    hit = each.withColumn("is_new", is_new).withColumn("day", F.when(F.col("is_new"), following).otherwise(F.col("v.date")))
-    # A new day counts for the day after it, unless that is new too or has a version of its own in this file.
-    hit = hit.where(
-        ~F.col("is_new")
-        | (F.col("day").isNotNull() & (F.size(of_day(F.col("day"), before)) > 0)
-           & ~F.exists("versions", lambda x: x["date"].eqNullSafe(F.col("day")) & (x["landing"] == at)))
-    )
-
-    def balance(known: Callable[[Column], Column]) -> Column:
-        of = F.transform(of_day(F.col("day"), known), lambda x: F.struct(x["landing"].alias("landing"), x["balance_after"].alias("balance")))
-        return F.array_max(of)["balance"]
 
-    def gap(known: Callable[[Column], Column]) -> Column:
-        earlier = F.filter("versions", lambda x: (x["date"] < F.col("day")) & known(x))
-        return F.coalesce(F.datediff("day", F.array_max(F.transform(earlier, lambda x: x["date"]))), F.lit(0))
+    @F.arrow_udf(_CHANGES_TYPE)
+    def changes(wallets: pa.Array) -> pa.Array:
+        return pa.array([changed_days(versions) for versions in wallets.to_pylist()], _CHANGES)
 
-    states = hit.select(
-        "user_id", F.col("day").alias("date"), "v.landing.source_file", "v.landing.landed_at",
-        balance(before).alias("old_decimal"), balance(after).alias("new_decimal"),
-        gap(before).alias("old_days_without_movement"), gap(after).alias("new_days_without_movement"),
+    states = wallets.select("user_id", F.inline(changes("versions"))).select(
+        "user_id", "date", "landing.source_file", "landing.landed_at",
+        F.col("old_balance").alias("old_decimal"), F.col("new_balance").alias("new_decimal"),
+        F.col("old_gap").alias("old_days_without_movement"), F.col("new_gap").alias("new_days_without_movement"),
     )
     daily = prepare_rates(rates, policy).where(F.col("date").isNotNull()).select("date", "cdi_rate_annual", "cdi_rate_daily")
     priced = states.join(daily, "date", "left")
