@@ -126,6 +126,11 @@ def interest_with_last_known_rate(spark: SparkSession, tables_dir: str, as_of=AS
     )
 
 
+def interest_cost_forecast(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Expected cost of the payouts on each day of the coming month, with its range."""
+    return history.interest_cost_forecast(idle_24h_eligibility(spark, tables_dir, as_of), _rates(spark, tables_dir), as_of)
+
+
 def compounded_balance(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Idle interest where credited payouts earn interest until the next movement."""
     return history.compounded_balance(_tx(spark, tables_dir), _rates(spark, tables_dir), as_of, DEFAULT_POLICY)

@@ -140,6 +140,29 @@ def interest_with_last_known_rate(
     return owed.select("transaction_id", "user_id", "date", "rate_date", "transaction_type", "amount", "currency")
 
 
+def interest_cost_forecast(
+    eligibility: DataFrame, rates: DataFrame, as_of: dt.date, weeks: int = 4, policy: InterestPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """What payouts will cost on each day of the month after ``as_of``, so that money can be set aside for them.
+
+    A day is expected to have the average eligible balance of its weekday over the last ``weeks`` weeks, at the last known
+    rate; the smallest and largest balance of these days give the range.  Without any rate the amounts are null.
+
+    Output: date, eligible_balance, expected_amount, least_amount, greatest_amount.
+    """
+    end = _date_lit(as_of)
+    recent = eligibility.where((F.col("date") > F.date_sub(end, 7 * weeks)) & (F.col("date") <= end))
+    paid = F.coalesce(F.sum(F.when(F.col("is_eligible"), F.col("balance"))), F.lit(0)).cast("decimal(28,2)")
+    usual = recent.groupBy("date").agg(paid.alias("balance")).groupBy(F.weekday("date").alias("weekday")).agg(
+        F.avg("balance").alias("expected"), F.min("balance").alias("least"), F.max("balance").alias("greatest")
+    )
+    rate = rate_calendar(rates, policy).where(F.col("date") <= end).agg(F.max_by("daily_rate_dec", "date")).scalar().cast("double")
+    coming = F.sequence(F.date_add(end, 1), F.date_sub(F.add_months(F.date_add(end, 1), 1), 1))
+    days = eligibility.sparkSession.range(1).select(F.explode(coming).alias("date")).withColumn("weekday", F.weekday("date"))
+    amounts = [F.round(F.col(c) * rate, 2).cast("decimal(28,2)").alias(f"{c}_amount") for c in ("expected", "least", "greatest")]
+    return days.join(usual, "weekday").select("date", F.col("expected").cast("decimal(28,2)").alias("eligible_balance"), *amounts)
+
+
 def compounded_balance(
     transactions: DataFrame,
     rates: DataFrame,
