@@ -41,9 +41,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def tokenized_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's place in the mix and SentencePiece ids, and whether they decode to the document's text."""
     model = pieces.load_model(jobs.tokenizer_path())
-    coded = docs.orderBy("mix_position").select("mix_position", "doc_id", "source", "text", pieces.piece_ids(F.col("text"), model).alias("ids"))
-    same = pieces.piece_text(F.col("ids"), model) == F.translate(F.coalesce("text", F.lit("")), pieces.MARK, " ")
-    return coded.select("mix_position", "doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    coded = docs.orderBy("mix_position").select("mix_position", "doc_id", "source", pieces.checked_ids(F.col("text"), model).alias("coded"))
+    return coded.select("mix_position", "doc_id", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"), "coded.round_trip")
 
 
 STAGES = [

@@ -67,6 +67,15 @@ def encode_texts(processor, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids, ends[words.offsets.to_numpy()]
 
 
+def _encoded(processor, texts: pa.Array) -> pa.ListArray:
+    ids, bounds = encode_texts(processor, texts)
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+
+
+def _decoded(processor, lists: pa.Array) -> pa.Array:
+    return pa.array([processor.decode(x.values.to_numpy().tolist()) if x.is_valid and len(x) else "" for x in lists], pa.string())
+
+
 def piece_ids(text: Column, model: bytes) -> Column:
     """The SentencePiece ids of ``text`` as the library gives them, without begin or end ids.
 
@@ -77,11 +86,7 @@ def piece_ids(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for texts in batches:
-            parts = []
-            for some in _slices(texts):
-                ids, bounds = encode_texts(processor, some)
-                parts.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)))
-            yield pa.concat_arrays(parts)
+            yield pa.concat_arrays([_encoded(processor, some) for some in _slices(texts)])
 
     return encode(text)
 
@@ -93,6 +98,26 @@ def piece_text(ids: Column, model: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for lists in batches:
-            yield pa.array([processor.decode(x.values.to_numpy().tolist()) if x.is_valid and len(x) else "" for x in lists], pa.string())
+            yield _decoded(processor, lists)
 
     return decode(ids)
+
+
+def checked_ids(text: Column, model: bytes) -> Column:
+    """A struct of ``piece_ids`` and ``round_trip``: whether they decode to ``text``, its markers read as spaces.
+
+    Texts are decoded a slice at a time where they were encoded, so no decoded text leaves the worker.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        for texts in batches:
+            parts = []
+            for some in _slices(texts):
+                ids = _encoded(processor, some)
+                wanted = pc.replace_substring(pc.fill_null(some, "").cast(pa.string()), MARK, " ")
+                parts.append(pa.StructArray.from_arrays([ids, pc.equal(_decoded(processor, ids), wanted)], ["ids", "round_trip"]))
+            yield pa.concat_arrays(parts)
+
+    return check(text)
