@@ -35,3 +35,12 @@ def test_ids_and_texts_match_the_library(spark, documents, model):
 
 def test_no_rows(no_documents, model):
     assert no_documents.select(pieces.piece_ids(F.col("text"), model)).collect() == []
+
+
+def test_checked_ids_are_those_of_the_encoder(spark, model):
+    """Nulls, blanks, markers, control characters and a text of several slices."""
+    texts = [None, "", " ", "a  b ", "▁x▁▁y", "line\n\nline\t", "日本語 text é", "word " * 1_200_000, "a  b "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").coalesce(1)
+    got = rows.select("n", pieces.piece_ids(F.col("text"), model).alias("ids"), pieces.checked_ids(F.col("text"), model).alias("checked"))
+    same = (F.col("ids") == F.col("checked.ids")).alias("same")
+    assert all(r.same and r.round_trip for r in got.select(same, "checked.round_trip").collect())
