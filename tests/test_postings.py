@@ -8,7 +8,7 @@ from decimal import Decimal
 from walletyield.operators.ledger import POSTING, ledger_history
 from walletyield.plans.payouts import post_payouts
 from walletyield.schemas import PAYOUT_LEDGER
-from walletyield.sinks.parts import write_part
+from walletyield.sinks.parts import read_parts, write_part
 
 DAY = dt.date(2024, 3, 1)
 
@@ -35,3 +35,12 @@ def test_runs_add_versions_and_repeats_add_none(spark, tmp_path):
         ("a", 1, "1.00", None, False), ("a", 2, "2.00", 2, False), ("a", 3, "1.00", 6, True),
         ("b", 1, "5.00", None, False), ("b", 2, "6.00", 5, True), ("c", 1, "7.00", 5, True),
     ]
+
+
+def test_history_shuffles_postings_once(spark, tmp_path):
+    path = str(tmp_path / "postings")
+    ids = {f"cdi_w_202403{d:02d}": "1.00" for d in range(1, 9)} | {"other": "2.00"}
+    write_part(payouts(spark, ids).selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS created_at"), path, 0)
+    history = ledger_history(read_parts(spark, path))
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r["transaction_id"], r["version"]) for r in history.collect()) == sorted((i, 1) for i in ids)

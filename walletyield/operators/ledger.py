@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 POSTING = ["transaction_id", "user_id", "date", "transaction_type", "amount", "currency"]
+PAYOUT = ["id_stem", "transaction_id"]
 
 
 def current_ledger(ledger: DataFrame) -> DataFrame:
@@ -74,8 +75,11 @@ def new_postings(postings: DataFrame, payouts: DataFrame, run_date: dt.date) ->
 
     These are the ``payouts`` whose id was never posted or was last posted with another amount, dated ``run_date``.
     """
-    last = postings.groupBy("transaction_id").agg(F.max(_posting_order()).alias("last"))
-    changed = payouts.join(last, "transaction_id", "left").where(~F.col("amount").eqNullSafe(F.col("last.amount")))
+    posted = postings.select(*POSTING, "created_at", "part_id")
+    run = payouts.select(*POSTING, F.lit(None).cast("timestamp_ntz").alias("created_at"), F.lit(None).cast("int").alias("part_id"))
+    last = F.max(F.when(F.col("part_id").isNotNull(), _posting_order())).over(Window.partitionBy(*PAYOUT))
+    both = _by_wallet(posted.unionByName(run)).withColumn("last", last)
+    changed = both.where(F.col("part_id").isNull() & ~F.col("amount").eqNullSafe(F.col("last.amount")))
     posted_at = F.lit(run_date.isoformat()).cast("date").cast("timestamp_ntz")
     return changed.select(*POSTING, posted_at.alias("created_at"))
 
@@ -89,8 +93,10 @@ def ledger_history(postings: DataFrame) -> DataFrame:
     Output: transaction_id, version (from 1), user_id, date, transaction_type, amount, currency, run_date (NULL where
     ``created_at`` is), amount_change against the version before, is_current (the last version).
     """
-    order = Window.partitionBy("transaction_id").orderBy(_posting_order())
-    return postings.select(*POSTING, "created_at", "part_id").distinct().select(
+    row = ["part_id", "created_at", "amount", "user_id", "date", "transaction_type", "currency"]
+    order = Window.partitionBy(*PAYOUT).orderBy(*row)
+    sorted_rows = _by_wallet(postings.select("transaction_id", *row)).withColumn("earlier", F.lag(F.struct(*row)).over(order))
+    return sorted_rows.where(~F.struct(*row).eqNullSafe(F.col("earlier"))).select(
         "transaction_id",
         F.row_number().over(order).alias("version"),
         *POSTING[1:],
@@ -100,6 +106,15 @@ def ledger_history(postings: DataFrame) -> DataFrame:
     )
 
 
+def _by_wallet(postings: DataFrame) -> DataFrame:
+    """``postings`` dealt by ``id_stem``, a hash of the payout id without its day: one shuffle serves all that goes by id.
+
+    The ids of a wallet's payouts differ in the day alone.  Side by side they take a fraction of the room.
+    """
+    stem = F.xxhash64(F.regexp_replace("transaction_id", r"_\d{8}$", ""))
+    return postings.withColumn("id_stem", stem).repartition("id_stem")
+
+
 def _posting_order() -> F.Column:
     return F.struct("part_id", "created_at", "amount", "user_id", "date", "transaction_type", "currency")
 
