@@ -236,6 +236,19 @@ def test_idle_day_boundaries_and_as_of(spark):
                    ("b", "2025-01-01"): False, ("b", "2025-01-02"): True}
 
 
+def test_idle_streak_goes_on_over_a_movement_at_midnight(spark):
+    # Made-up movements: one at the very start of a day leaves that day idle, one within a day ends the streak.
+    times = ["2024-01-01T00:00:00", "2024-01-04T00:00:00", "2024-01-06T09:00:00"]
+    rows = [(f"t{i}", "w", t, "Pix", Decimal("1.00"), "BRL", None, Decimal(b), "f") for i, (t, b) in enumerate(zip(times, ("300.00", "200.00", "400.00")))]
+    days = history.idle_24h_eligibility(history.daily_balance_history(spark.createDataFrame(rows, TRANSACTIONS), "2024-01-08"))
+    streaks = history.idle_streaks(days)
+    got = sorted((r.start_date.day, r.end_date.day, r.days, str(r.min_balance)) for r in streaks.collect())
+    assert got == [(1, 5, 5, "200.00"), (7, 8, 2, "400.00")]
+    # The window sorts a row per movement, not one per day.
+    plan = streaks._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Window"):plan.index("Generate")]
+
+
 def test_payouts_collapse_repeated_rate_dates_by_latest_file(spark):
     tx = _rows(spark, [("t1", "a", "2025-01-01T00:00:00", "Deposit", 500, 0, 1000, "f")])
     rt = _rates(spark, [("2025-01-01", 10.0, "cdi1.json"), ("2025-01-01", 12.0, "cdi2.json")])

@@ -203,18 +203,24 @@ def compounded_balance(
 def idle_streaks(eligibility: DataFrame) -> DataFrame:
     """Maximal runs of consecutive eligible days per wallet (gaps-and-islands).
 
-    Consecutive eligible dates minus their rank within the wallet give one
-    constant per run.  The window holds a wallet's eligible days only.
+    The eligible days after one movement follow one another, so they are first
+    reduced to one row, where they are.  A row's first day minus the number of
+    eligible days before it then gives one constant per run.  The window sorts
+    a row per movement that was left idle, not one per day.
 
     Output: user_id, start_date, end_date, days, min_balance.
     """
-    e = eligibility.where(F.col("is_eligible"))
-    w = Window.partitionBy("user_id").orderBy("date")
-    runs = e.withColumn("run", F.date_sub("date", F.row_number().over(w).cast("int")))
-    return runs.groupBy("user_id", "run").agg(
+    idle = eligibility.where(F.col("is_eligible")).groupBy("user_id", "last_movement_at").agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
         F.min("balance").alias("min_balance"),
+    )
+    earlier = Window.partitionBy("user_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.datediff("end_date", "start_date") + 1).over(earlier), F.lit(0)).cast("int")
+    return idle.withColumn("run", F.date_sub("start_date", before)).groupBy("user_id", "run").agg(
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
+        F.min("min_balance").alias("min_balance"),
     ).select(
         "user_id",
         "start_date",
