@@ -18,22 +18,6 @@ POSTING = ["transaction_id", "user_id", "date", "transaction_type", "amount", "c
 PAYOUT = ["id_stem", "transaction_id"]
 
 
-def current_ledger(ledger: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``: its latest posting (NULL ``created_at`` counts oldest)."""
-    latest = ledger.groupBy("transaction_id").agg(
-        F.max(F.struct("created_at", "amount", "user_id", "date", "transaction_type", "currency")).alias("r")
-    )
-    return latest.select(
-        "transaction_id",
-        "r.user_id",
-        "r.date",
-        "r.transaction_type",
-        "r.amount",
-        "r.currency",
-        "r.created_at",
-    )
-
-
 def upsert_payouts(ledger: DataFrame, payouts: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Merge this run's payouts into the ledger by ``transaction_id``.
 
@@ -44,30 +28,18 @@ def upsert_payouts(ledger: DataFrame, payouts: DataFrame, run_time: dt.datetime)
 
     Output: transaction_id, user_id, date, transaction_type, amount, currency, created_at.
     """
-    cur = current_ledger(ledger).alias("l")
-    new = payouts.alias("p")
-    j = cur.join(new, F.col("l.transaction_id") == F.col("p.transaction_id"), "full_outer")
-    has_new = F.col("p.transaction_id").isNotNull()
-
-    def pick(c: str) -> F.Column:
-        return F.when(has_new, F.col(f"p.{c}")).otherwise(F.col(f"l.{c}")).alias(c)
-
+    posted = ledger.select(*POSTING, "created_at", F.lit(False).alias("is_new"))
+    new = payouts.select(*POSTING, F.lit(None).alias("created_at"), F.lit(True).alias("is_new"))
+    order = Window.partitionBy(*PAYOUT).orderBy("is_new", "created_at", "amount", "user_id", "date", "transaction_type", "currency")
+    before = F.last(F.when(~F.col("is_new"), F.struct("amount", "created_at")), ignorenulls=True)
+    rows = _by_wallet(posted.unionByName(new)).withColumns({
+        "posted": before.over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "is_last": F.lead("is_new").over(order).isNull(),
+    })
     run_ts = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
-    created = (
-        F.when(~has_new, F.col("l.created_at"))
-        .when(F.col("l.transaction_id").isNotNull() & (F.col("l.amount") == F.col("p.amount")), F.col("l.created_at"))
-        .otherwise(run_ts)
-        .alias("created_at")
-    )
-    return j.select(
-        F.coalesce(F.col("p.transaction_id"), F.col("l.transaction_id")).alias("transaction_id"),
-        pick("user_id"),
-        pick("date"),
-        pick("transaction_type"),
-        pick("amount"),
-        pick("currency"),
-        created,
-    )
+    unchanged = ~F.col("is_new") | (F.col("posted.amount") == F.col("amount"))
+    created = F.when(unchanged, F.col("posted.created_at")).otherwise(run_ts)
+    return rows.where(F.col("is_new") | F.col("is_last")).select(*POSTING, created.alias("created_at"))
 
 
 def new_postings(postings: DataFrame, payouts: DataFrame, run_date: dt.date) -> DataFrame:
