@@ -82,6 +82,18 @@ def run_with_stop(spark, tmp_path, monkeypatch, job):
     return job(str(feed))
 
 
+def plans_of(monkeypatch, module, writer):
+    """Plans of what ``module`` stores through its function ``writer`` from now on."""
+    plans, write = [], getattr(module, writer)
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(module, writer, noted)
+    return plans
+
+
 def test_streamed_closes(spark, tmp_path, monkeypatch):
     out, state = str(tmp_path / "closes"), str(tmp_path / "state")
     got = run_with_stop(spark, tmp_path, monkeypatch, lambda d: streams.streaming_daily_close(spark, d, out, state))
@@ -157,6 +169,15 @@ def test_refresh_makes_up_for_stops(spark, tmp_path, monkeypatch):
     assert rows(publish.read_published_interest(spark, table, log)) == rows(daily_interest(movements(spark), rates(spark)))
 
 
+def test_refresh_deals_movements_twice(spark, tmp_path, monkeypatch):
+    bronze, table, log = (str(tmp_path / n) for n in ("bronze", "published", "log"))
+    plans = plans_of(monkeypatch, publish, "write_part")
+    for k in range(2):
+        replace_partitions(to_bronze(movements(spark, [k])), bronze, ["source_file"])
+        publish.refresh_published_interest(spark, bronze, rates(spark), table, log)
+    assert plans[-1].count("Exchange hashpartitioning(user_id#") == 3  # the wallets' names, their movements by day, their days
+
+
 def test_unfinished_ledger_version_is_ignored(spark, tmp_path):
     path = str(tmp_path / "ledger")
     posted = [("p1", "a", dt.date(2024, 3, 1), "Interest", Decimal(1), "BRL", dt.datetime(2024, 3, 2))]
