@@ -32,6 +32,16 @@ def test_gap_of_exactly_thirty_minutes_stays_in_session(spark):
     assert got == [1, 2, 2]
 
 
+def test_sessions_over_midnight_need_three_shuffles(spark):
+    # A made-up wallet that moves money every 20 minutes for two days and two hours, and once more after a break.
+    df = spark.range(151).selectExpr(
+        "'u' AS user_id", "TIMESTAMP_NTZ '2024-01-01 00:10:00' + make_interval(0, 0, 0, 0, 0, 20 * (id + int(id = 150))) AS event_time"
+    )
+    sessions = activity_sessions(df)
+    assert sessions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 3
+    assert sorted(r.movements for r in sessions.collect()) == [1, 150]
+
+
 def test_movements_of_one_second_stay_in_one_session(spark):
     rows = [("u", f"2024-01-0{d} {h:02}:00:00") for d in (1, 2) for h in (8, 9) for _ in range(50)]
     movements = spark.createDataFrame(rows, "user_id string, at string").selectExpr("user_id", "cast(at AS timestamp_ntz) AS event_time")

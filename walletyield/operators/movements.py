@@ -7,7 +7,7 @@ NULL); the id alone is not a key because other wallets reuse ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletyield.functions import event_date, event_time
@@ -262,56 +262,43 @@ __all__ = [
 ]
 
 
+def _sessions_within(pieces: DataFrame, keys: list[str], gap: Column) -> DataFrame:
+    """Join pieces of activity that follow each other within ``gap`` among those with equal ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    last_end = F.lag("session_end").over(in_order)
+    starts = (last_end.isNull() | (F.col("session_start") > last_end + gap)).cast("int")
+    running = F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return pieces.withColumn("starts", starts).withColumn("session", running).groupBy(*keys, "session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("movements").alias("movements"),
+    ).drop("session")
+
+
 def activity_sessions(movements: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Group each wallet's movements into sessions split by more than ``gap_minutes`` of inactivity.
 
     ``movements`` need ``user_id`` and ``event_time`` (rows lacking either are
-    dropped).  As in :func:`balance_chain_breaks`, no window spans a whole
-    wallet: the predecessor of a movement comes from a window per (wallet,
-    day) or, for a day's first movement, from the previous active day's
-    last time; session numbers are the count of session starts before a
-    movement, summed per day over a window of one row per day and then
-    within the day.  Movements of the same second become one row with a
-    count first, so that their order can't matter.  The final ``groupBy`` is a partial aggregate, so a long
-    session of a hot wallet is reduced map-side.
+    dropped).  Movements of the same second become one row with a count first,
+    so that their order can't matter.  As in :func:`balance_chain_breaks`, no
+    window spans all of a wallet's movements: they are joined to sessions per
+    (wallet, day), and only those sessions, of which a day has few, are then
+    joined across midnight per wallet.
 
     Output: user_id, session_start, session_end, movements.
     """
-    m = (
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    seconds = (
         movements.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("user_id", "event_time")
         .agg(F.count(F.lit(1)).alias("movements"))
-        .withColumn("day", F.to_date("event_time"))
+        .select(
+            "user_id",
+            F.to_date("event_time").alias("day"),
+            F.col("event_time").alias("session_start"),
+            F.col("event_time").alias("session_end"),
+            "movements",
+        )
     )
-    in_day = Window.partitionBy("user_id", "day").orderBy("event_time")
-    by_day = Window.partitionBy("user_id").orderBy("day")
-    days = m.groupBy("user_id", "day").agg(F.max("event_time").alias("last_time"))
-    prev_day = days.select("user_id", "day", F.lag("last_time").over(by_day).alias("prev_day_time"))
-    step = m.join(prev_day, ["user_id", "day"]).select(
-        "user_id",
-        "day",
-        "event_time",
-        "movements",
-        F.coalesce(F.lag("event_time").over(in_day), F.col("prev_day_time")).alias("prev_time"),
-    )
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    starts = step.withColumn(
-        "is_start", (F.col("prev_time").isNull() | (F.col("event_time") > F.col("prev_time") + gap)).cast("int")
-    )
-    per_day = starts.groupBy("user_id", "day").agg(F.sum("is_start").alias("day_starts"))
-    before = per_day.select(
-        "user_id",
-        "day",
-        F.coalesce(F.sum("day_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "starts_before"
-        ),
-    )
-    running = F.sum("is_start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = starts.join(before, ["user_id", "day"]).withColumn(
-        "session", F.col("starts_before") + running
-    )
-    return numbered.groupBy("user_id", "session").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.sum("movements").alias("movements"),
-    ).select("user_id", "session_start", "session_end", "movements")
+    in_days = _sessions_within(seconds, ["user_id", "day"], gap)
+    return _sessions_within(in_days, ["user_id"], gap).select("user_id", "session_start", "session_end", "movements")

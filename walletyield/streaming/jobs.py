@@ -286,13 +286,13 @@ def activity_sessions_stream(
 ) -> DataFrame:
     """Activity sessions per wallet from the movement stream, merged when a late row bridges two.
 
-    Each micro-batch stores its distinct movements.  Repeats in other batches,
-    however late, are dropped and sessions built on reading, because one late
-    row can join sessions and one repeat must not count twice.
+    Each micro-batch stores its movements.  Repeats, however late, are dropped
+    and sessions built on reading, because one late row can join sessions and
+    one repeat must not count twice.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_part(batch.where("user_id IS NOT NULL").select(*FEED_COLUMNS).distinct(), movements_path, batch_id)
+        write_part(batch.where("user_id IS NOT NULL").select(*FEED_COLUMNS), movements_path, batch_id)
 
     _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint)
     once = read_parts(spark, movements_path).select(*FEED_COLUMNS).distinct()
