@@ -111,6 +111,16 @@ def test_streamed_interest_stores_affected_days_only(spark, tmp_path, monkeypatc
     assert rows(late.where("user_id = 'a'").distinct()) == [("a", dt.date(2024, 3, 5)), ("a", dt.date(2024, 3, 9))]
 
 
+def test_streamed_movements_are_kept_once_without_sorting(spark, tmp_path, monkeypatch):
+    feed, out, state = tmp_path / "feed", str(tmp_path / "clean"), str(tmp_path / "state")
+    plans = plans_of(monkeypatch, streams, "replace_partitions")
+    for k in range(4):
+        deliver(spark, feed, k)
+        got = streams.streaming_dedupe_transactions(spark, str(feed), out, state)
+    assert rows(got, TRANSACTION_COLUMNS) == rows(unique_movements(movements(spark)), TRANSACTION_COLUMNS)
+    assert len(plans) == 4 and not any("SortAggregate" in p or "SortMergeJoin" in p for p in plans)
+
+
 def test_streamed_sessions_drop_late_repeats(spark, tmp_path, monkeypatch):
     out, state = str(tmp_path / "moves"), str(tmp_path / "state")
     got = run_with_stop(spark, tmp_path, monkeypatch, lambda d: streams.activity_sessions_stream(spark, d, out, state))

@@ -86,14 +86,14 @@ def _file_date() -> F.Column:
     return F.try_to_date(F.regexp_extract("source_file", r"(\d{8})", 1), "yyyyMMdd")
 
 
-def _recent_files(batch: DataFrame, late_days: int) -> F.Column:
-    """Static filter on state rows from files dated at most ``late_days`` before the batch's oldest file.
+def _recent_files(files: DataFrame, late_days: int) -> F.Column:
+    """Static filter on state rows from files dated at most ``late_days`` before the oldest of ``files``.
 
     The oldest file date is one collected scalar; as a literal it prunes the
     state's ``file_date`` partitions.  Files without a readable date are
     always compared.
     """
-    lo = batch.agg(F.min("file_date")).collect()[0][0]
+    lo = files.agg(F.min("file_date")).collect()[0][0]
     if lo is None:
         return F.lit(True)
     return F.col("file_date").isNull() | (F.col("file_date") >= F.date_sub(F.lit(lo), late_days))
@@ -119,16 +119,21 @@ def streaming_dedupe_transactions(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*FEED_COLUMNS).agg(F.min("source_file").alias("source_file"))
-        first = first.withColumn("file_date", _file_date())
+        # Numbers in name order stand for the files, so that copies collapse in a hash table instead of by sorting.
+        number = F.row_number().over(Window.orderBy("source_file")).alias("file_number")
+        files = F.broadcast(batch.select("source_file").distinct().select("source_file", _file_date().alias("file_date"), number))
+        rows = batch.join(files, "source_file", "left").select(*FEED_COLUMNS, "file_number", F.lit(False).alias("seen"))
         if table_exists(spark, clean_path):
             seen = spark.read.parquet(clean_path).where(
-                (F.col("batch_id") < batch_id) & _recent_files(first, late_days)
+                (F.col("batch_id") < batch_id) & _recent_files(files, late_days)
             )
-            first = first.alias("n").join(
-                seen.select(*FEED_COLUMNS).alias("s"), null_safe_match("n", "s", FEED_COLUMNS), "left_anti"
+            rows = rows.unionByName(
+                seen.select(*FEED_COLUMNS, F.lit(None).cast("int").alias("file_number"), F.lit(True).alias("seen"))
             )
-        out = first.withColumn("batch_id", F.lit(batch_id))
+        first = rows.groupBy(*FEED_COLUMNS).agg(F.min("file_number").alias("file_number"), F.max("seen").alias("seen"))
+        out = first.where(~F.col("seen")).join(files, "file_number", "left").select(
+            *FEED_COLUMNS, "source_file", "file_date", F.lit(batch_id).alias("batch_id")
+        )
         replace_partitions(out, clean_path, ["file_date", "batch_id"])
 
     _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(merge), checkpoint)
