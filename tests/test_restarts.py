@@ -111,6 +111,14 @@ def test_streamed_interest_stores_affected_days_only(spark, tmp_path, monkeypatc
     assert rows(late.where("user_id = 'a'").distinct()) == [("a", dt.date(2024, 3, 5)), ("a", dt.date(2024, 3, 9))]
 
 
+def test_streamed_interest_deals_closes_by_wallet_once(spark, tmp_path, monkeypatch):
+    out, closes, state = (str(tmp_path / n) for n in ("interest", "closes", "state"))
+    deliver(spark, tmp_path / "feed", 0)
+    plans = plans_of(monkeypatch, streams, "write_part")
+    streams.streaming_daily_interest(spark, str(tmp_path / "feed"), rates(spark), out, closes, state)
+    assert plans[-1].count("Exchange hashpartitioning(user_id#") == 2  # the wallets' names, and their closes
+
+
 def test_streamed_movements_are_kept_once_without_sorting(spark, tmp_path, monkeypatch):
     feed, out, state = tmp_path / "feed", str(tmp_path / "clean"), str(tmp_path / "state")
     plans = plans_of(monkeypatch, streams, "replace_partitions")

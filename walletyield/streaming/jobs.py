@@ -18,8 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from walletyield.functions import event_time, movement_type, null_safe_match
-from walletyield.operators.closes import CLOSE_PAYLOAD, day_parts
+from walletyield.functions import event_time, movement_type
+from walletyield.operators.closes import CLOSE_PAYLOAD, day_parts, rows_of_wallets
 from walletyield.operators.interest import changed_interest
 from walletyield.operators.movements import activity_sessions
 from walletyield.plans.ingest import read_bronze, to_bronze
@@ -188,9 +188,8 @@ def streaming_daily_interest(
     def store(batch: DataFrame, batch_id: int) -> None:
         write_part(day_parts(batch, ["balance_after"]), closes_path, batch_id)
         parts = read_parts(spark, closes_path, batch_id)
-        touched = parts.where(F.col(PART) == batch_id).select("user_id").distinct()
-        mine = parts.alias("p").join(touched.alias("t"), null_safe_match("p", "t", ["user_id"]), "left_semi")
-        closes = _merged_closes(mine, ["balance_after"]).withColumn("changed", F.col(PART) == batch_id)
+        mine = rows_of_wallets(parts, parts.where(F.col(PART) == batch_id))
+        closes = _merged_closes(mine.repartition("user_id"), ["balance_after"]).withColumn("changed", F.col(PART) == batch_id)
         write_part(changed_interest(closes, rates, policy), result_path, batch_id)
 
     _run(movement_stream(spark, stream_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint)
