@@ -129,6 +129,15 @@ def test_streamed_movements_are_kept_once_without_sorting(spark, tmp_path, monke
     assert len(plans) == 4 and not any("SortAggregate" in p or "SortMergeJoin" in p for p in plans)
 
 
+def test_idle_alerts_deal_wallet_days_once(spark, tmp_path, monkeypatch):
+    days, alerts, state = (str(tmp_path / n) for n in ("days", "alerts", "state"))
+    deliver(spark, tmp_path / "feed", 1)
+    plans = plans_of(monkeypatch, streams, "write_part")
+    got = streams.idle_alert_stream(spark, str(tmp_path / "feed"), days, alerts, state, dt.datetime(2024, 4, 1))
+    assert plans[-1].count("Exchange hashpartitioning(user_id#") == 1
+    assert rows(got, ["user_id", "alert_at"]) == [("a", dt.datetime(2024, 3, 10, 10))]
+
+
 def test_streamed_sessions_drop_late_repeats(spark, tmp_path, monkeypatch):
     out, state = str(tmp_path / "moves"), str(tmp_path / "state")
     got = run_with_stop(spark, tmp_path, monkeypatch, lambda d: streams.activity_sessions_stream(spark, d, out, state))

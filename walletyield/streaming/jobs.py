@@ -228,8 +228,9 @@ def idle_alert_stream(
         replace_partitions(ends.withColumn("batch_id", F.lit(batch_id)), days_path, ["day", "batch_id"])
         known = spark.read.schema(ends.schema.add("batch_id", "integer")).parquet(days_path).where(F.col("batch_id") <= batch_id)
         beside = F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1))).alias("day")
-        near = known.where(F.col("batch_id") == batch_id).select("user_id", beside).distinct()
-        days = known.join(near, ["day", "user_id"], "left_semi").groupBy("user_id", "day").agg(
+        near = known.where(F.col("batch_id") == batch_id).select("day").distinct().select(beside).distinct()
+        # A wallet has a row for each day and micro-batch at most, so one layout by wallet serves all that follows.
+        days = known.join(F.broadcast(near), "day", "left_semi").repartition("user_id").groupBy("user_id", "day").agg(
             F.min("first_at").alias("first_at"), F.max("last").alias("last"), (F.max("batch_id") == batch_id).alias("changed")
         )
         following = F.lead(F.struct("day", "first_at", "changed")).over(Window.partitionBy("user_id").orderBy("day"))
