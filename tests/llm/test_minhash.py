@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import clashing, prose
 from walletyield.llm import jobs, minhash
+from walletyield.llm.common import possible_members
 
 
 def shingles(text):
@@ -62,6 +64,35 @@ def test_job_keeps_one_document_of_each_group(spark, rows, tmp_path):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.collect())
 
 
+def test_only_texts_of_possible_links_are_joined(spark, monkeypatch):
+    """Neither texts that resemble no other nor further copies of one text take part in confirming links."""
+    pick, words = random.Random(9), prose(80, 200).split()
+    found = [(k, prose(200 + k, 60)) for k in range(300)] + [(1000 + k, " ".join(words)) for k in range(300)]
+    found += [(2000 + k, altered(pick, words, 2)) for k in range(3)]
+    kept = {}
+
+    def recorded(rows, wanted, key):
+        out = possible_members(rows, wanted, key)
+        kept.setdefault(key, (out.count(), rows.count()))
+        return out
+
+    monkeypatch.setattr(minhash, "possible_members", recorded)
+    got = minhash.near_duplicates(spark, spark.createDataFrame(found, "doc_id long, text string"))
+    assert sorted(repr((r.doc_id, r.n_shingles, r.component_id)) for r in got.collect()) == plain_groups(found)
+    assert kept["text_key"][1] == len(found) and 4 <= kept["text_key"][0] < 30
+
+
+def test_possible_members_keep_every_wanted_key(spark):
+    rows = spark.range(40_000).select(F.col("id").cast("string").alias("key"), F.lit("text").alias("text"))
+    for step in (3, 4000, 50_000):
+        wanted = rows.where(F.col("key") % step == 1).select("key")
+        kept = possible_members(rows, wanted, "key")
+        assert kept.columns == ["key", "text"]
+        assert wanted.join(kept, "key", "left_anti").count() == 0
+        assert kept.count() <= wanted.count() + 40_000 // 6
+    assert possible_members(rows, rows.where("false").select("key"), "key").count() == 0
+
+
 def test_sketches_never_rule_out_linked_sets():
     pick = np.random.default_rng(1)
     for size in (1, 9, 15, 17, 200, 1030):
